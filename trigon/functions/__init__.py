@@ -1,15 +1,18 @@
 """Column expressions shared by the operators."""
 
 from trigon.functions.ids import micros_between, parse_id, rank_before, utc_day
+from trigon.functions.sampling import new_seed, uniform01
 from trigon.functions.text import collapse_spaces, handle_key, normalized_action, strip_spaces
 
 __all__ = [
     "collapse_spaces",
     "handle_key",
     "micros_between",
+    "new_seed",
     "normalized_action",
     "parse_id",
     "rank_before",
     "strip_spaces",
+    "uniform01",
     "utc_day",
 ]

@@ -11,7 +11,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trigon.operators import copurchase, feed, graph, members, metrics, quality, raw
+from trigon.operators import (
+    approx,
+    cliques,
+    communities,
+    copurchase,
+    feed,
+    graph,
+    members,
+    metrics,
+    quality,
+    raw,
+    suggest,
+    truss,
+)
 from trigon.operators import triangles as tri
 from trigon.plans import export, ingest, jobs
 from trigon.session import scratch_path
@@ -76,6 +89,28 @@ def top_apexes(spark, folder): return metrics.top_apexes(_arcs(spark, folder), k
 def hub_triangle_share(spark, folder): return metrics.hub_triangle_share(_arcs(spark, folder), k=3)
 
 
+def friend_of_friend_candidates(spark, folder):
+    return suggest.friend_of_friend_candidates(_arcs(spark, folder), k=10, max_degree=1000)
+
+
+# Cliques, trusses and communities
+def four_clique_count(spark, folder): return cliques.four_clique_count(_arcs(spark, folder))
+def k_clique_counts(spark, folder): return cliques.k_clique_counts(_arcs(spark, folder), sizes=(3, 4, 5))
+def apex_four_clique_counts(spark, folder): return cliques.apex_four_clique_counts(_arcs(spark, folder))
+def k_truss(spark, folder): return truss.k_truss(_arcs(spark, folder), k=4)
+def truss_numbers(spark, folder): return truss.truss_numbers(_arcs(spark, folder))
+def triangle_communities(spark, folder): return communities.triangle_communities(_arcs(spark, folder))
+
+
+# Estimates
+def approx_node_count(spark, folder): return approx.approx_node_count(_arcs(spark, folder))
+def approx_degree_quantiles(spark, folder): return approx.approx_degree_quantiles(_arcs(spark, folder))
+def approx_triangle_count(spark, folder): return approx.approx_triangle_count(_arcs(spark, folder), p=0.1)
+def approx_transitivity(spark, folder): return approx.approx_transitivity(_arcs(spark, folder))
+def approx_local_triangle_counts(spark, folder):
+    return approx.approx_local_triangle_counts(_arcs(spark, folder), p=0.1)
+
+
 # Members
 def member_dedupe(spark, folder):
     return members.member_dedupe(_members(spark, folder), path=scratch_path(spark, "member_dedupe"))
@@ -157,3 +192,4 @@ def friendship_diff(spark, folder): return feed.friendship_diff(_arcs(spark, fol
 def triangle_count_delta(spark, folder): return feed.triangle_count_delta(_arcs(spark, folder), _events(spark, folder))
 def member_friend_activity(spark, folder): return feed.member_friend_activity(_events(spark, folder))
 def late_event_report(spark, folder): return feed.late_event_report(_events(spark, folder))
+def daily_friendship_changes(spark, folder): return feed.daily_friendship_changes(_events(spark, folder))
