@@ -99,7 +99,8 @@ def approx_transitivity(arcs: DataFrame, target_wedges: int = 2_000_000, seed: i
     adj = adjacency(o)
     fwd = adj.select(F.size("nbrs").cast("double").alias("k"))
     wplus = fwd.agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("wplus"))
-    q = wplus.select(F.least(F.lit(1.0), F.lit(float(target_wedges)) / F.col("wplus")).alias("q"))
+    wp = F.coalesce(F.col("wplus"), F.lit(0.0))
+    q = wplus.select(F.when(wp > 0, F.least(F.lit(1.0), F.lit(float(target_wedges)) / wp)).otherwise(F.lit(1.0)).alias("q"))
     f = frontier(adj).crossJoin(F.broadcast(q))
     kept = f.select(
         "mid", "q",

@@ -22,6 +22,7 @@ from trigon.operators import (
     metrics,
     quality,
     raw,
+    replay,
     suggest,
     truss,
 )
@@ -160,8 +161,6 @@ def incremental_edge_file_ingest(spark, folder):
 # Co-purchase graph
 def copurchase_arcs(spark, folder): return copurchase.copurchase_arcs(_lineitem(spark, folder))
 def copurchase_triangle_count(spark, folder): return copurchase.copurchase_triangle_count(_lineitem(spark, folder))
-def copurchase_small_triangle_count(spark, folder):
-    return copurchase.copurchase_small_triangle_count(_lineitem(spark, folder))
 def copurchase_apex_triangle_counts(spark, folder):
     return copurchase.copurchase_apex_triangle_counts(_lineitem(spark, folder))
 
@@ -193,3 +192,5 @@ def triangle_count_delta(spark, folder): return feed.triangle_count_delta(_arcs(
 def member_friend_activity(spark, folder): return feed.member_friend_activity(_events(spark, folder))
 def late_event_report(spark, folder): return feed.late_event_report(_events(spark, folder))
 def daily_friendship_changes(spark, folder): return feed.daily_friendship_changes(_events(spark, folder))
+def triangles_closed_per_day(spark, folder):
+    return replay.triangles_closed_per_day(_arcs(spark, folder), _events(spark, folder))
