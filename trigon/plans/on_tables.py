@@ -29,6 +29,7 @@ from trigon.operators import (
 from trigon.operators import triangles as tri
 from trigon.plans import export, ingest, jobs
 from trigon.session import scratch_path
+from trigon.streaming import feed_stream
 from trigon.sources.edge_text import bad_edge_lines, good_arcs
 from trigon.sources.tables import read_table
 
@@ -194,3 +195,22 @@ def late_event_report(spark, folder): return feed.late_event_report(_events(spar
 def daily_friendship_changes(spark, folder): return feed.daily_friendship_changes(_events(spark, folder))
 def triangles_closed_per_day(spark, folder):
     return replay.triangles_closed_per_day(_arcs(spark, folder), _events(spark, folder))
+
+
+# Change feed (stream): the feed table is read as a stream of its files.
+def _feed_stream(spark, folder, triangles):
+    events = feed_stream.event_stream(spark, folder, glob="friend_events.parquet")
+    return feed_stream.run_feed_stream(spark, _arcs(spark, folder), events, scratch_path(spark, "feed_stream"),
+                                       triangles=triangles)
+
+
+def streaming_friendship_upsert(spark, folder):
+    return feed_stream.current_friendships(spark, _feed_stream(spark, folder, triangles=False))
+
+
+def streaming_triangle_count(spark, folder):
+    return feed_stream.triangle_total(spark, _feed_stream(spark, folder, triangles=True))
+
+
+def current_triangle_counts(spark, folder):
+    return feed_stream.node_triangle_counts(spark, _feed_stream(spark, folder, triangles=True))
