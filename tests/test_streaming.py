@@ -12,7 +12,7 @@ import pytest
 
 from conftest import arcs_df
 from trigon.operators import feed, triangles
-from trigon.streaming import feed_stream
+from trigon.streaming import feed_stream, sampled
 
 SCHEMA = "event_id bigint, user_id bigint, friend_id bigint, action string, event_time timestamp, received_at timestamp"
 
@@ -79,3 +79,25 @@ def test_stream_survives_restart_and_replay(spark, feed_files, tmp_path):
     feed_stream.process_batch(spark, t, spark.createDataFrame(chunks[2], SCHEMA), last, triangles=True)
     assert feed_stream.triangle_total(spark, t).first()[0] == want_total
     assert {tuple(r) for r in feed_stream.current_friendships(spark, t).collect()} == want_edges
+
+
+def test_sampled_stream_is_bounded_and_exact_when_it_fits(spark, tmp_path):
+    snap, events = made_up_feed(seed=9, n=120)
+    arcs = arcs_df(spark, snap)
+    src = tmp_path / "feed"
+    src.mkdir()
+    write_chunk(spark, events[:60], src, "a")
+    write_chunk(spark, events[60:], src, "b")
+    all_events = spark.createDataFrame(events, SCHEMA)
+    exact = triangles.count_triangles(feed.current_edges(arcs, all_events)).first()[0]
+
+    roomy = str(tmp_path / "roomy")
+    sampled.run_sampled_stream(spark, arcs, feed_stream.event_stream(spark, str(src), glob="*.parquet"), roomy,
+                               max_pairs=10_000, seed=3)
+    assert sampled.triangle_estimate(spark, roomy).first()[0] == exact
+
+    tight = str(tmp_path / "tight")
+    sampled.run_sampled_stream(spark, arcs, feed_stream.event_stream(spark, str(src), glob="*.parquet"), tight,
+                               max_pairs=12, seed=3)
+    size = sampled.sample_size(spark, tight).first()
+    assert size["pairs"] <= 12 and size["colours"] > 1

@@ -29,7 +29,7 @@ from trigon.operators import (
 from trigon.operators import triangles as tri
 from trigon.plans import export, ingest, jobs
 from trigon.session import scratch_path
-from trigon.streaming import feed_stream
+from trigon.streaming import daily, feed_stream, sampled
 from trigon.sources.edge_text import bad_edge_lines, good_arcs
 from trigon.sources.tables import read_table
 
@@ -192,7 +192,9 @@ def friendship_diff(spark, folder): return feed.friendship_diff(_arcs(spark, fol
 def triangle_count_delta(spark, folder): return feed.triangle_count_delta(_arcs(spark, folder), _events(spark, folder))
 def member_friend_activity(spark, folder): return feed.member_friend_activity(_events(spark, folder))
 def late_event_report(spark, folder): return feed.late_event_report(_events(spark, folder))
-def daily_friendship_changes(spark, folder): return feed.daily_friendship_changes(_events(spark, folder))
+def daily_friendship_changes(spark, folder):
+    events = feed_stream.event_stream(spark, folder, glob="friend_events.parquet")
+    return daily.run_daily_changes(spark, events, scratch_path(spark, "daily_changes"))
 def triangles_closed_per_day(spark, folder):
     return replay.triangles_closed_per_day(_arcs(spark, folder), _events(spark, folder))
 
@@ -214,3 +216,10 @@ def streaming_triangle_count(spark, folder):
 
 def current_triangle_counts(spark, folder):
     return feed_stream.node_triangle_counts(spark, _feed_stream(spark, folder, triangles=True))
+
+
+def approx_streaming_triangle_count(spark, folder):
+    events = feed_stream.event_stream(spark, folder, glob="friend_events.parquet")
+    root = sampled.run_sampled_stream(spark, _arcs(spark, folder), events, scratch_path(spark, "sampled_stream"),
+                                      max_pairs=2_000_000)
+    return sampled.triangle_estimate(spark, root)

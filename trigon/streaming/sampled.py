@@ -1,0 +1,124 @@
+"""A running triangle estimate over the change feed whose state has a fixed size bound.
+
+Nodes are hashed to one of ``C`` colours; the sample keeps only pairs whose two ends share
+a colour, each with its deciding event (snapshot pairs count as an add older than every
+event). A triangle survives exactly when its three nodes share a colour, with probability
+1 / C², so ``C² ×`` the sample's triangle count estimates the total. Colours come from one
+hash with ``C`` a power of two, so doubling ``C`` keeps a subset of the sample: whenever
+the sample holds more than ``max_pairs`` rows, ``C`` doubles and the sample shrinks,
+however large the graph grows.
+
+Per micro-batch the sample (at most ``max_pairs`` rows) is merged with the batch's
+monochromatic decisions and written as ``sample/batch=<id>`` with its colour count; a
+replayed batch rewrites its own version from the previous one. The estimate is an exact
+triangle count of the bounded sample.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trigon.functions.sampling import new_seed, uniform01
+from trigon.operators.feed import clean_events, last_pair_actions
+from trigon.operators.graph import simple_edges
+from trigon.operators.triangles import count_triangles
+from trigon.session import cut_lineage
+from trigon.streaming.feed_stream import _exists
+
+SAMPLE_SCHEMA = "u bigint, v bigint, action string, event_time timestamp_ntz, event_id bigint"
+
+
+def _colour(seed: int, node: str, colours: int) -> F.Column:
+    return F.floor(uniform01(seed, node) * F.lit(float(colours)))
+
+
+def _monochrome(df: DataFrame, seed: int, colours: int) -> DataFrame:
+    return df.where(_colour(seed, "u", colours) == _colour(seed, "v", colours))
+
+
+def _shrink(sample: DataFrame, seed: int, colours: int, max_pairs: int) -> tuple[DataFrame, int]:
+    sample = cut_lineage(sample)
+    n = sample.count()
+    while n > max_pairs:
+        colours *= 2
+        sample = cut_lineage(_monochrome(sample, seed, colours))
+        n = sample.count()
+    return sample, colours
+
+
+def _version(root: str, batch: int) -> str:
+    return os.path.join(root, "sample", f"batch={batch}")
+
+
+def _meta(root: str, batch: int) -> str:
+    return os.path.join(root, "meta", f"batch={batch}")
+
+
+def initialise(spark: SparkSession, snapshot_arcs: DataFrame, root: str, max_pairs: int, seed: int) -> None:
+    """Sample the snapshot once; a restarted stream finds it and goes on."""
+    if _exists(spark, os.path.join(_meta(root, -1), "_SUCCESS")):
+        return
+    base = simple_edges(snapshot_arcs).select(
+        "u", "v", F.lit("add").alias("action"),
+        F.lit(None).cast("timestamp_ntz").alias("event_time"), F.lit(None).cast("long").alias("event_id"))
+    sample, colours = _shrink(base, seed, 1, max_pairs)
+    sample.write.mode("overwrite").parquet(_version(root, -1))
+    spark.createDataFrame([(colours, seed)], "colours bigint, seed bigint").write.mode("overwrite").parquet(_meta(root, -1))
+
+
+def _latest_before(spark: SparkSession, root: str, batch: int) -> int:
+    meta = spark.read.parquet(os.path.join(root, "meta")).where(F.col("batch") < batch)
+    return meta.agg(F.max("batch")).first()[0]
+
+
+def process_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, max_pairs: int) -> None:
+    """Merge one micro-batch into the bounded sample."""
+    prev = _latest_before(spark, root, batch_id)
+    meta = spark.read.parquet(_meta(root, prev)).first()
+    colours, seed = int(meta["colours"]), int(meta["seed"])
+    old = spark.read.parquet(_version(root, prev))
+    dec = last_pair_actions(clean_events(batch)).select(
+        "u", "v", "action", F.col("event_time").cast("timestamp_ntz").alias("event_time"), "event_id")
+    merged = last_pair_actions(old.unionByName(_monochrome(dec, seed, colours)).select(
+        "u", "v", "action", F.coalesce("event_time", F.lit("0001-01-01").cast("timestamp_ntz")).alias("event_time"),
+        F.coalesce("event_id", F.lit(-(1 << 62))).alias("event_id"),
+    )).select("u", "v", "action", "event_time", "event_id")
+    sample, colours = _shrink(merged, seed, colours, max_pairs)
+    sample.write.mode("overwrite").parquet(_version(root, batch_id))
+    spark.createDataFrame([(colours, seed)], "colours bigint, seed bigint").write.mode("overwrite").parquet(
+        _meta(root, batch_id))
+
+
+def run_sampled_stream(spark: SparkSession, snapshot_arcs: DataFrame, events: DataFrame, root: str,
+                       max_pairs: int = 2_000_000, seed: int | None = None, timeout_s: float | None = None) -> str:
+    """Run the stream over everything available now (resuming from ``root``) and stop."""
+    initialise(spark, snapshot_arcs, root, max_pairs, new_seed() if seed is None else seed)
+    q = (
+        events.writeStream.foreachBatch(lambda df, i: process_batch(spark, root, df, i, max_pairs))
+        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination(timeout_s)
+    if q.exception() is not None:
+        raise q.exception()
+    return root
+
+
+def triangle_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """One row ``triangles_estimate`` from the latest sample."""
+    latest = _latest_before(spark, root, 1 << 62)
+    colours = spark.read.parquet(_meta(root, latest)).select("colours")
+    edges = spark.read.parquet(_version(root, latest)).where(F.col("action") == "add").select("u", "v")
+    return count_triangles(edges).crossJoin(colours).select(
+        (F.col("triangles") * F.col("colours") * F.col("colours")).cast("double").alias("triangles_estimate"))
+
+
+def sample_size(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and colour count of the latest sample, to check the state bound."""
+    latest = _latest_before(spark, root, 1 << 62)
+    n = spark.read.parquet(_version(root, latest)).agg(F.count(F.lit(1)).alias("pairs"))
+    return n.crossJoin(spark.read.parquet(_meta(root, latest)).select("colours"))
