@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trigon.operators import (
     approx,
     cliques,
+    closure,
     communities,
     copurchase,
     feed,
@@ -223,3 +224,7 @@ def approx_streaming_triangle_count(spark, folder):
     root = sampled.run_sampled_stream(spark, _arcs(spark, folder), events, scratch_path(spark, "sampled_stream"),
                                       max_pairs=2_000_000)
     return sampled.triangle_estimate(spark, root)
+
+
+def friendship_closure_model(spark, folder):
+    return closure.friendship_closure_model(_arcs(spark, folder), _events(spark, folder), max_degree=1000)
