@@ -1,11 +1,12 @@
 """k-truss decomposition by iterative peeling.
 
 The k-truss is the largest edge set in which every edge lies in at least k - 2 triangles of
-the set. Peeling removes every edge below the bound, recounts support on what is left and
-repeats until nothing is removed. Each round is one exact support count (the triangle
-engine), checkpointed in the shared folder so that the plan does not grow with the number
-of rounds and a lost executor recomputes one round, not the whole history. The driver only
-tests whether a round removed anything.
+the set. The triangles are listed once (by the triangle engine) as ``(triangle, edge)``
+rows. Peeling removes every edge below the bound together with every triangle that holds
+one, and recounts support with one aggregate over the remaining rows; no round re-ranks the
+graph or lists triangles again. Rounds are checkpointed in the shared folder so that the
+plan does not grow with the number of rounds and a lost executor recomputes one round, not
+the whole history. The driver only tests whether a round removed anything.
 """
 
 from __future__ import annotations
@@ -14,22 +15,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.operators.graph import simple_edges
-from trigon.operators.triangles import edge_support_of
+from trigon.operators.triangles import triangles_of
 from trigon.session import cut_lineage
 
 
-def _support(edges: DataFrame) -> DataFrame:
-    return cut_lineage(edge_support_of(edges))
+def _edge(a: str, b: str) -> F.Column:
+    return F.struct(F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
+
+
+def _membership(edges: DataFrame) -> DataFrame:
+    """``(tri, edge)``: each triangle of canonical edges with its three edges, listed once."""
+    t = triangles_of(edges).select(F.struct("apex", "x", "y").alias("tri"), "apex", "x", "y")
+    return cut_lineage(t.select("tri", F.explode(F.array(
+        _edge("apex", "x"), _edge("apex", "y"), _edge("x", "y"))).alias("edge")))
+
+
+def _support(edges: DataFrame, membership: DataFrame) -> DataFrame:
+    """``(edge, support)`` for the given edges: triangles of ``membership`` holding each."""
+    per = membership.groupBy("edge").agg(F.count(F.lit(1)).alias("support"))
+    return cut_lineage(edges.join(per, "edge", "left").select(
+        "edge", F.coalesce("support", F.lit(0)).cast("long").alias("support")))
+
+
+def _peel(s: DataFrame, membership: DataFrame, bound: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Remove edges with support below ``bound`` and every triangle that holds one."""
+    low = s.where(F.col("support") < bound)
+    dead = membership.join(low.select("edge"), "edge", "left_semi").select("tri").distinct()
+    membership = cut_lineage(membership.join(dead, "tri", "left_anti"))
+    return low, _support(s.where(F.col("support") >= bound).select("edge"), membership), membership
+
+
+def _as_pairs(df: DataFrame, *cols: str) -> DataFrame:
+    return df.select(F.col("edge.u").alias("u"), F.col("edge.v").alias("v"), *cols)
 
 
 def truss_of(edges: DataFrame, k: int) -> DataFrame:
     """``(u, v, support)`` of the k-truss of canonical edges, support counted inside it."""
-    s = _support(edges)
-    while True:
-        low = s.where(F.col("support") < k - 2)
-        if low.isEmpty():
-            return s
-        s = _support(s.where(F.col("support") >= k - 2).select("u", "v"))
+    membership = _membership(edges)
+    s = _support(edges.select(F.struct("u", "v").alias("edge")), membership)
+    while not s.where(F.col("support") < k - 2).isEmpty():
+        _, s, membership = _peel(s, membership, k - 2)
+    return _as_pairs(s, "support")
 
 
 def k_truss(arcs: DataFrame, k: int = 4) -> DataFrame:
@@ -44,16 +70,16 @@ def truss_numbers_of(edges: DataFrame) -> DataFrame:
     remove an edge is the minimum support plus 3, so the loop jumps there directly.
     """
     spark = edges.sparkSession
-    s = _support(edges)
+    membership = _membership(edges)
+    s = _support(edges.select(F.struct("u", "v").alias("edge")), membership)
     k = 3
     parts: list[DataFrame] = []
     while not s.isEmpty():
-        low = s.where(F.col("support") < k - 2)
-        if low.isEmpty():
+        if s.where(F.col("support") < k - 2).isEmpty():
             k = s.agg(F.min("support")).first()[0] + 3
             continue
-        parts.append(low.select("u", "v", F.lit(k - 1).cast("int").alias("truss")))
-        s = _support(s.where(F.col("support") >= k - 2).select("u", "v"))
+        low, s, membership = _peel(s, membership, k - 2)
+        parts.append(_as_pairs(low, F.lit(k - 1).cast("int").alias("truss")))
     if not parts:
         return spark.createDataFrame([], "u bigint, v bigint, truss int")
     out = parts[0]
