@@ -71,7 +71,7 @@ def landed_arcs(spark, table_path: str) -> DataFrame:
     """The landed table: ``(line_id, file_name, src, dst)`` per good line of committed files."""
     arcs = _read_or_empty(spark, os.path.join(table_path, "arcs"), LANDED_SCHEMA)
     done = committed_files(spark, table_path)
-    return arcs.join(F.broadcast(done.distinct()), "file_name", "left_semi").select("line_id", "file_name", "src", "dst")
+    return arcs.join(done.distinct(), "file_name", "left_semi").select("line_id", "file_name", "src", "dst")
 
 
 def incremental_edge_file_ingest(lines: DataFrame, table_path: str, files_per_batch: int = 1,
@@ -110,4 +110,4 @@ def quarantined_lines(spark, table_path: str) -> DataFrame:
     """Bad lines of committed files: ``(line_id, file_name, line)``."""
     bad = _read_or_empty(spark, os.path.join(table_path, "quarantine"), QUARANTINE_SCHEMA)
     done = committed_files(spark, table_path)
-    return bad.join(F.broadcast(done.distinct()), "file_name", "left_semi").select("line_id", "file_name", "line")
+    return bad.join(done.distinct(), "file_name", "left_semi").select("line_id", "file_name", "line")

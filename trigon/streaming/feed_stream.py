@@ -32,7 +32,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.operators.feed import _reason, clean_events, last_pair_actions
+from trigon.operators.feed import FEED_CTES, _reason, clean_events, last_pair_actions
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import count_triangles, node_counts_of
 from trigon.session import cut_lineage
@@ -242,3 +242,21 @@ def node_triangle_counts(spark: SparkSession, t: FeedTables) -> DataFrame:
     """``(node, triangles)`` for nodes of the current graph with at least one triangle."""
     d = spark.read.parquet(t.part("node_delta"))
     return d.groupBy("node").agg(F.sum("delta").cast("long").alias("triangles")).where("triangles > 0")
+
+
+# Reference SQL (DuckDB) over ``friendships`` and ``friend_events``: the final state after the
+# whole stream equals the snapshot merged with each pair's deciding event.
+CURRENT_GRAPH_CTES = FEED_CTES + """,
+ca AS (SELECT u AS src, v AS dst FROM c UNION ALL SELECT v, u FROM c),
+cd AS (SELECT src AS node, count(*) AS degree FROM ca GROUP BY src),
+co AS (SELECT ca.src, ca.dst, s.degree AS sd, t.degree AS td FROM ca JOIN cd s ON s.node = ca.src
+       JOIN cd t ON t.node = ca.dst WHERE (s.degree, ca.src) < (t.degree, ca.dst)),
+ct AS (SELECT a.src AS x, a.dst AS y, b.dst AS z FROM co a JOIN co b ON b.src = a.src
+       AND (a.td, a.dst) < (b.td, b.dst)
+       WHERE EXISTS (SELECT 1 FROM co w WHERE w.src = a.dst AND w.dst = b.dst))
+"""
+STREAMING_FRIENDSHIP_UPSERT_SQL = f"WITH {FEED_CTES} SELECT u, v FROM c"
+STREAMING_TRIANGLE_COUNT_SQL = f"WITH {CURRENT_GRAPH_CTES} SELECT count(*)::BIGINT AS triangles FROM ct"
+CURRENT_TRIANGLE_COUNTS_SQL = f"""WITH {CURRENT_GRAPH_CTES},
+tv AS (SELECT x AS node FROM ct UNION ALL SELECT y FROM ct UNION ALL SELECT z FROM ct)
+SELECT node, count(*)::BIGINT AS triangles FROM tv GROUP BY node"""
