@@ -106,3 +106,43 @@ def triangles_closed_per_day(arcs: DataFrame, events: DataFrame) -> DataFrame:
     running = F.sum(F.col("created") - F.col("destroyed")).over(Window.orderBy("day"))
     return days.crossJoin(start).select(
         "day", "created", "destroyed", (F.col("t0") + running).cast("long").alias("triangles"))
+
+
+# Reference SQL (DuckDB) over ``friendships`` and ``friend_events``, by definition: a pair's
+# state just before an event is its last valid event with a smaller (event_time, event_id),
+# or the snapshot; a changing event counts the common neighbours found that way.
+TRIANGLES_CLOSED_PER_DAY_SQL = """WITH
+ev AS (SELECT DISTINCT * FROM friend_events),
+cl AS (SELECT event_id, least(user_id, friend_id) AS u, greatest(user_id, friend_id) AS v,
+              lower(trim(action)) AS action, event_time FROM ev
+       WHERE friend_id IS NOT NULL AND friend_id <> user_id AND event_time IS NOT NULL
+         AND lower(trim(action)) IN ('add', 'remove')),
+g AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM friendships
+      WHERE dst IS NOT NULL AND src <> dst),
+st AS (SELECT cl.*, coalesce(lag(action) OVER (PARTITION BY u, v ORDER BY event_time, event_id) = 'add',
+              EXISTS (SELECT 1 FROM g WHERE g.u = cl.u AND g.v = cl.v)) AS before FROM cl),
+eff AS (SELECT * FROM st WHERE before <> (action = 'add')),
+pairs AS (SELECT u, v FROM g UNION SELECT u, v FROM cl),
+nb AS (SELECT u AS a, v AS b FROM pairs UNION ALL SELECT v, u FROM pairs),
+cand AS (SELECT e.event_id, e.event_time, e.action, e.u, e.v, n1.b AS w
+         FROM eff e JOIN nb n1 ON n1.a = e.u JOIN nb n2 ON n2.a = e.v AND n2.b = n1.b),
+alive AS (SELECT c.*,
+  coalesce((SELECT arg_max(x.action, (x.event_time, x.event_id)) FROM cl x
+            WHERE x.u = least(c.u, c.w) AND x.v = greatest(c.u, c.w)
+              AND (x.event_time, x.event_id) < (c.event_time, c.event_id)) = 'add',
+           EXISTS (SELECT 1 FROM g WHERE g.u = least(c.u, c.w) AND g.v = greatest(c.u, c.w))) AS uw,
+  coalesce((SELECT arg_max(x.action, (x.event_time, x.event_id)) FROM cl x
+            WHERE x.u = least(c.v, c.w) AND x.v = greatest(c.v, c.w)
+              AND (x.event_time, x.event_id) < (c.event_time, c.event_id)) = 'add',
+           EXISTS (SELECT 1 FROM g WHERE g.u = least(c.v, c.w) AND g.v = greatest(c.v, c.w))) AS vw
+  FROM cand c),
+per AS (SELECT CAST(event_time AS DATE) AS day,
+               count(*) FILTER (WHERE action = 'add' AND uw AND vw) AS created,
+               count(*) FILTER (WHERE action = 'remove' AND uw AND vw) AS destroyed FROM alive GROUP BY 1),
+days AS (SELECT DISTINCT CAST(event_time AS DATE) AS day FROM cl),
+t0 AS (SELECT count(*) AS t FROM g a JOIN g b ON a.u = b.u AND a.v < b.v JOIN g c ON c.u = a.v AND c.v = b.v),
+d AS (SELECT days.day, coalesce(per.created, 0) AS created, coalesce(per.destroyed, 0) AS destroyed
+      FROM days LEFT JOIN per ON per.day = days.day)
+SELECT day, created::BIGINT AS created, destroyed::BIGINT AS destroyed,
+       ((SELECT t FROM t0) + sum(created - destroyed) OVER (ORDER BY day))::BIGINT AS triangles
+FROM d"""
