@@ -245,3 +245,10 @@ SELECT day, count(*) FILTER (WHERE counted AND action = 'add')::BIGINT AS adds,
        count(*) FILTER (WHERE counted AND action = 'remove')::BIGINT AS removes,
        count(*) FILTER (WHERE NOT counted)::BIGINT AS late_dropped
 FROM l GROUP BY day HAVING count(*) FILTER (WHERE counted) > 0"""
+_ID_ORDER_TRIANGLES = "SELECT count(*) FROM {e} a JOIN {e} b ON a.u = b.u AND a.v < b.v JOIN {e} x ON x.u = a.v AND x.v = b.v"
+TRIANGLE_COUNT_DELTA_SQL = f"""WITH {FEED_CTES},
+k AS (SELECT u, v FROM g INTERSECT SELECT u, v FROM c),
+t AS (SELECT ({_ID_ORDER_TRIANGLES.format(e="g")}) AS before, ({_ID_ORDER_TRIANGLES.format(e="c")}) AS after,
+             ({_ID_ORDER_TRIANGLES.format(e="k")}) AS kept)
+SELECT before::BIGINT AS before, after::BIGINT AS after, (after - kept)::BIGINT AS created,
+       (before - kept)::BIGINT AS destroyed FROM t"""

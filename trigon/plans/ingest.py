@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trigon.operators.graph import normalize_edges
-from trigon.sources.edge_text import bad_edge_lines, good_arcs, parse_edge_lines
+from trigon.sources.edge_text import EDGE_LINE_CTES, bad_edge_lines, good_arcs, parse_edge_lines
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -111,3 +111,8 @@ def quarantined_lines(spark, table_path: str) -> DataFrame:
     bad = _read_or_empty(spark, os.path.join(table_path, "quarantine"), QUARANTINE_SCHEMA)
     done = committed_files(spark, table_path)
     return bad.join(done.distinct(), "file_name", "left_semi").select("line_id", "file_name", "line")
+
+
+# Reference SQL (DuckDB) over ``edge_lines``.
+EDGE_FILE_INGEST_SQL = f"WITH {EDGE_LINE_CTES} SELECT u AS src, v AS dst FROM ge UNION ALL SELECT v, u FROM ge"
+INCREMENTAL_EDGE_FILE_INGEST_SQL = f"WITH {EDGE_LINE_CTES} SELECT line_id, file_name, src, dst FROM good"

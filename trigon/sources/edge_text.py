@@ -63,3 +63,21 @@ def read_edge_list(spark: SparkSession, path: str, sep: str = "\t", on_error: st
     """
     _check_mode(on_error)
     return good_arcs(spark.read.text(path), "value", sep, on_error)
+
+
+# Reference SQL (DuckDB) over ``edge_lines``: the same field rules (outer characters up to
+# code point 32 trimmed, then an optional sign and ASCII digits that fit 64 bits).
+EDGE_LINE_CTES = r"""
+sp AS (SELECT line_id, file_name, line, string_split(line, chr(9)) AS p FROM edge_lines),
+tr AS (SELECT *, regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+              regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2 FROM sp),
+pl AS (SELECT line_id, file_name, line,
+              CASE WHEN regexp_full_match(f1, '[+-]?[0-9]+') THEN TRY_CAST(f1 AS BIGINT) END AS src,
+              CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+') THEN TRY_CAST(f2 AS BIGINT) END AS dst FROM tr),
+good AS (SELECT * FROM pl WHERE src IS NOT NULL AND dst IS NOT NULL),
+ge AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM good WHERE src <> dst)
+"""
+READ_EDGE_LIST_SQL = f"WITH {EDGE_LINE_CTES} SELECT src, dst FROM good"
+EDGE_LINE_QUARANTINE_SQL = f"WITH {EDGE_LINE_CTES} SELECT line_id, file_name, line FROM pl WHERE src IS NULL OR dst IS NULL"
+EDGE_FILE_TRIANGLE_COUNT_SQL = f"""WITH {EDGE_LINE_CTES}
+SELECT count(*)::BIGINT AS triangles FROM ge a JOIN ge b ON a.u = b.u AND a.v < b.v JOIN ge c ON c.u = a.v AND c.v = b.v"""
