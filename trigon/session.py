@@ -1,15 +1,12 @@
 """Session helpers: the shared folder used for checkpoints and written tables.
 
-On a cluster the shared folder is the one named by ``spark.checkpoint.dir``; jobs that cut
-lineage (iterative peeling, label propagation, streaming state) write there so that a lost
-executor never loses state. Only a local-mode session without that setting gets a fresh
-folder of its own.
+Jobs that cut lineage (iterations, streaming state) write to the folder that the session
+names in ``spark.checkpoint.dir``, so a lost executor never loses state. On a cluster it must
+be storage that all executors share.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +15,18 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and job output, making sure Spark uses it.
-
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and the session runs
-    in local mode, a fresh folder is created and recorded in the session; on a cluster an
-    unset value is an error, because a machine-local folder would not survive executor loss.
-    """
-    sc = spark.sparkContext
-    root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
+    """The shared folder for checkpoints and job output; an error if the session names none."""
+    root = spark.conf.get(_CONF, None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="trigon-")
-        spark.conf.set(_CONF, root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        raise RuntimeError(f"start the Spark session with {_CONF} set to a folder that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of one job."""
-    return os.path.join(shared_root(spark), "trigon", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_root(spark).rstrip('/')}/trigon/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -49,3 +37,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Tables that one job writes for itself under the shared folder, as compressed Parquet.
+
+    ``keep`` writes a table and returns it read back, with its lineage cut. ``drop`` removes a
+    table written by the same object once the job has moved past it, so that iterations do not
+    pile up files.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._root, self._paths = spark, scratch_path(spark, name), {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{len(self._paths)}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[len(self._paths)] = (table, path)
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        for known, path in self._paths.values():
+            if known is table:
+                target = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
