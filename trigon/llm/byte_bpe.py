@@ -15,7 +15,9 @@ import base64
 import functools
 import itertools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,7 @@ from trigon.llm.pieces import cut, small_slices, text_bytes
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block; a longer text makes a block of its own.
-BLOCK_BYTES = 16_000_000
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BLOCK_BYTES = 12_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -53,27 +54,44 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     After the last byte of a character that might be white space outside ASCII (those that begin
     with C2, or with E1 to E3 and have three bytes) there is no cut; the word is just longer.
     """
+    space = (data == 32) | (data - np.uint8(9) < 5)
+    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    last, second, third = data[at - 1], data[at - 2], data[at - 3]  # before the first bytes these wrap, which only saves a cut
+    doubtful = (last >= 128) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
     starts = np.zeros(len(data), bool)
-    starts[1:] = _SPACE[data[1:]] & ~_SPACE[data[:-1]]
-    starts[2:] &= (data[1:-1] < 128) | (data[:-2] != 0xC2)
-    starts[3:] &= (data[2:-1] < 128) | (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    starts[at[~doubtful]] = True
     return starts
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, pa.DictionaryArray, np.ndarray]]:
-    """Each block's name, document ids, coded words and each document's first word.
+class _Block(NamedTuple):
+    """Documents with their words as numbers into ``words``, which are grouped by share.
 
-    The name holds a checksum of the words, so a block that comes out differently when its input
+    The name holds a checksum of the texts, so a block that comes out differently when its input
     is read again is noticed, not mixed up.
     """
+
+    name: str
+    doc_ids: pa.Array
+    first: np.ndarray  # each document's first word, then the number of words
+    codes: np.ndarray
+    words: pa.Array
+    ends: np.ndarray  # where each share begins in ``words``, then their number
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[_Block]:
     task, numbers = TaskContext.get().partitionId(), itertools.count()
     for batch in batches:
         for start, texts in small_slices(pc.fill_null(batch["text"], ""), BLOCK_BYTES):
             data, rows = text_bytes(texts)
             words, first = cut(data, rows, word_starts(data))
             coded = words.dictionary_encode()
-            check = zlib.crc32(np.asarray(coded.indices), zlib.crc32(data))
-            yield f"{task}-{next(numbers)}-{check}", batch["doc_id"].slice(start, len(texts)), coded, first
+            share = np.array([zlib.crc32(w) % shares for w in coded.dictionary.to_pylist()], np.int32)
+            order = np.argsort(share, kind="stable")
+            number = np.empty(len(order), np.int32)
+            number[order] = np.arange(len(order))
+            yield _Block(f"{task}-{next(numbers)}-{zlib.crc32(data)}", batch["doc_id"].slice(start, len(texts)), first,
+                         number[np.asarray(coded.indices)], coded.dictionary.take(pa.array(order)),
+                         np.searchsorted(share[order], np.arange(shares + 1)))
 
 
 def _pack(columns: dict[str, pa.Array]) -> bytes:
@@ -84,8 +102,8 @@ def _pack(columns: dict[str, pa.Array]) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
+def _unpack(data: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
 
 
 def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,73 +113,85 @@ def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "t
     included; other columns are ignored. ``docs`` is read twice and must give the same rows in
     the same partitions both times, as a stored table does; otherwise the job fails.
     """
+    return _encode(docs, ranks, doc_id, text, lambda batch: batch, "ids array<int>")
+
+
+def digests(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: ``encode``, then ``decode``, and digests of both.
+
+    The ids are hashed as little-endian unsigned 32-bit integers. Ids and decoded texts are
+    hashed in the task that puts them together, so only the digests are passed on.
+    """
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [sha256(np.asarray(x.values).astype("<u4").tobytes()).hexdigest() for x in batch["ids"]]
+        texts = [sha256(x).hexdigest() for x in decoded(batch["ids"], ranks)]
+        sizes = pc.list_value_length(batch["ids"]).cast(pa.int64())
+        return pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(ids, pa.string()), pa.array(texts, pa.string())],
+                                          ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return _encode(docs, ranks, doc_id, text, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _encode(docs: DataFrame, ranks: bytes, doc_id: str, text: str,
+            finish: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str) -> DataFrame:
+    """``finish`` turns each batch of ``(doc_id, ids)`` into ``doc_id`` and ``columns``."""
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, ids, coded, first in _blocks(batches):
+        for block in _blocks(batches, shares):
             # Byte by byte, low bytes first: the high bytes are nearly all zero and compress away.
-            planes = np.asarray(coded.indices).astype("<i4").view(np.uint8).reshape(-1, 4).T.copy()
-            packed = _pack({"planes": pa.array([planes.tobytes()], pa.large_binary()),
-                            "first": pa.array([first]), "ids": pa.ListArray.from_arrays([0, len(ids)], ids)})
-            yield _rows([name], [-1], [packed])
+            planes = block.codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            ids = pa.ListArray.from_arrays([0, len(block.doc_ids)], block.doc_ids)
+            yield _rows(block.name, -1, _pack({"planes": pa.array([planes], pa.large_binary()),
+                                               "first": pa.array([block.first]), "ids": ids}))
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, coded, _ in _blocks(batches):
-            share = np.array([zlib.crc32(w.as_buffer()) % shares for w in coded.dictionary], np.int32)
-            order = np.argsort(share, kind="stable")
-            ends = np.searchsorted(share[order], np.arange(shares + 1))
-            for s in np.flatnonzero(np.diff(ends)):
-                at = pa.array(order[ends[s]:ends[s + 1]].astype(np.int32))
-                yield _rows([name], [int(s)], [_pack({"at": at, "word": coded.dictionary.take(at)})])
+        for block in _blocks(batches, shares):
+            for share in np.flatnonzero(np.diff(block.ends)):
+                words = block.words[block.ends[share]:block.ends[share + 1]]
+                yield _rows(block.name, int(share), _pack({"word": words.cast(pa.binary())}))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = encoding(ranks), {}
         for batch in batches:
-            for name, share, data in zip(*(batch[c].to_pylist() for c in ("block", "share", "data"))):
-                part = _unpack(data)
+            for name, share, data in zip(batch["block"], batch["share"], batch["data"]):
                 found = []
-                for word in part["word"].to_pylist():
+                for word in _unpack(data)["word"].to_pylist():
                     if (ids := known.get(word)) is None:
-                        ids = known[word] = tokenizer.encode_ordinary(word.decode())
+                        ids = known[word] = tuple(tokenizer.encode_ordinary(word.decode()))
                     found.append(ids)
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                flat = pa.array(np.fromiter(itertools.chain.from_iterable(found), np.int32, int(ends[-1])))
-                yield _rows([name], [share], [_pack({"at": part["at"], "ids": pa.ListArray.from_arrays(ends, flat)})])
+                flat = np.fromiter(itertools.chain.from_iterable(found), np.int32, int(ends[-1]))
+                yield _rows(name.as_py(), share.as_py(), _pack({"ids": pa.ListArray.from_arrays(ends, pa.array(flat))}))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, parts in itertools.groupby(rows, lambda row: row["block"]):
-            head = next(parts)
-            if head["share"] != -1:
+        rows = (row for batch in batches for row in zip(batch["block"], batch["share"], batch["data"]))
+        for name, parts in itertools.groupby(rows, lambda row: row[0].as_py()):
+            _, share, head = next(parts)
+            if share.as_py() != -1:
                 raise RuntimeError(f"block {name} changed between two reads of the documents")
-            words = [_unpack(part["data"]) for part in parts]
-            yield from _put_back(_unpack(head["data"]), words)
+            yield from map(finish, _put_back(_unpack(head), [_unpack(data)["ids"] for _, _, data in parts]))
 
     schema = "block string, share int, data binary"
     words = texts.mapInArrow(distinct, schema).repartition("share").mapInArrow(encode_words, schema)
     return (texts.mapInArrow(positions, schema).unionByName(words)
             .repartition("block").sortWithinPartitions("block", "share")
-            .mapInArrow(assemble, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"))
+            .mapInArrow(assemble, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {columns}"))
 
 
-def _rows(block: list[str], share: list[int], data: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(block), pa.array(share, pa.int32()), pa.array(data, pa.binary())],
-                                      ["block", "share", "data"])
+def _rows(block: str, share: int, data: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block]), pa.array([share], pa.int32()), pa.array([data], pa.binary())], ["block", "share", "data"])
 
 
-def _put_back(head: pa.RecordBatch, parts: list[pa.RecordBatch], words_at_once: int = 500_000) -> Iterator[pa.RecordBatch]:
-    """The ids of a block's documents, from its positions and its encoded words."""
+def _put_back(head: pa.RecordBatch, parts: list[pa.Array], words_at_once: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """The ids of a block's documents, from its positions and the ids of its words."""
     codes = np.frombuffer(head["planes"][0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
     first, doc_ids = np.asarray(head["first"][0].values), head["ids"][0].values
-    if parts:
-        at = np.concatenate([np.asarray(part["at"]) for part in parts])
-        order = pa.array(np.argsort(at))
-        words = pa.concat_arrays([part["ids"] for part in parts]).take(order)
-    else:
-        at, words = np.zeros(0, np.int32), pa.array([], pa.list_(pa.int32()))
-    if len(codes) and codes.max() >= len(at):
+    words = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    if len(codes) and codes.max() + 1 != len(words):
         raise RuntimeError("words of a block are missing: the documents changed between two reads")
     sizes = np.diff(np.asarray(words.offsets)) if len(words) else np.zeros(0, np.int32)
     start = 0
@@ -175,34 +205,34 @@ def _put_back(head: pa.RecordBatch, parts: list[pa.RecordBatch], words_at_once:
         start = stop
 
 
+def decoded(lists: pa.Array, ranks: bytes) -> Iterator[bytes | None]:
+    """The bytes of each list of token ids, looked up in the table of all tokens."""
+    table = _token_table(ranks)
+    for part in _short_runs(lists):
+        tokens = table.take(part.flatten())
+        ends, data = np.frombuffer(tokens.buffers()[1], np.int64), memoryview(tokens.buffers()[2] or b"")
+        first = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()])
+        for row, (start, stop) in enumerate(zip(ends[first[:-1]], ends[first[1:]])):
+            yield data[start:stop].tobytes() if part[row].is_valid else None
+
+
 def decode(ids: str | F.Column, ranks: bytes) -> F.Column:
-    """The bytes that a column of token ids stands for, looked up in the table of all tokens."""
+    """The bytes that a column of token ids stands for; null for null."""
+    return F.arrow_udf(lambda lists: pa.array(decoded(lists, ranks), pa.binary()), "binary")(ids)
 
-    @F.arrow_udf("binary")
-    def of(lists: pa.Array) -> pa.Array:
-        table = _token_table(ranks)
-        out = []
-        for ids in lists:
-            found = table.take(ids.values) if ids.is_valid else None
-            out.append(None if found is None else b"".join(found.to_pylist()))
-        return pa.array(out, pa.binary())
 
-    return of(ids)
+def _short_runs(lists: pa.Array, tokens: int = 1_000_000) -> Iterator[pa.Array]:
+    """Consecutive rows with about ``tokens`` ids together, which bounds the memory that decoding takes."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))
+    start = 0
+    while start < len(lists):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + tokens, side="right")))
+        yield lists.slice(start, stop - start)
+        start = stop
 
 
 @functools.lru_cache(maxsize=2)
 def _token_table(ranks: bytes) -> pa.Array:
     tokens = encoding(ranks)
-    return pa.array([tokens.decode_single_token_bytes(i) for i in range(tokens.n_vocab)], pa.binary())
-
-
-def ids_digest(ids: str | F.Column) -> F.Column:
-    """SHA-256, in hex, of token ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def of(lists: pa.Array) -> pa.Array:
-        from hashlib import sha256
-
-        return pa.array([sha256(np.asarray(x.values).astype("<u4").tobytes()).hexdigest() for x in lists])
-
-    return of(ids)
+    return pa.array([tokens.decode_single_token_bytes(i) for i in range(tokens.n_vocab)], pa.large_binary())

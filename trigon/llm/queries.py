@@ -49,10 +49,7 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    ranks = vocabulary()
-    return byte_bpe.encode(_table(spark, sf_dir, "documents"), ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), byte_bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+    return byte_bpe.digests(_table(spark, sf_dir, "documents"), vocabulary())
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
