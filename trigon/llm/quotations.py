@@ -85,13 +85,16 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
 
 
 def _roots(scratch: Scratch, links: DataFrame) -> DataFrame:
-    """``(message_id, reply_to, root, depth)``; every round doubles how far up each message sees."""
-    seen = links.select("message_id", "reply_to", F.col("reply_to").alias("root"), F.lit(1).alias("depth"))
-    while True:
+    """``(message_id, reply_to, root, depth)``.
+
+    Every round doubles how far up a message sees, and only messages that moved in the last one go on.
+    """
+    seen = links.select("message_id", "reply_to", F.col("reply_to").alias("root"), F.lit(1).alias("depth"),
+                        F.lit(True).alias("moved"))
+    while not seen.where("moved").isEmpty():
         above = seen.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        after = scratch.keep(spread_join(seen, above, "root", "left").select(
+        further = spread_join(seen.where("moved"), above, "root", "left").select(
             "message_id", "reply_to", F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
-        seen = after.drop("moved")
-        if after.where("moved").isEmpty():
-            return seen
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved"))
+        seen = scratch.keep(further.unionByName(seen.where("not moved")))
+    return seen.drop("moved")
