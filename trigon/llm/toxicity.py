@@ -26,7 +26,7 @@ FEATURE_BITS = 20
 #: Letters of a word that stand for its stem.
 STEM = 4
 #: Letters, digits and everything outside ASCII make words.
-_IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+_IN_WORD = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class ToxicityModel:
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and hashed features of all n-grams in ``texts``, repeats included."""
     data, rows = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
-    inside = _IN_WORD[data]
+    inside = np.frombuffer(data.tobytes().translate(_IN_WORD), np.uint8)
     starts = np.zeros(len(data), bool)
     starts[1:] = inside[1:] != inside[:-1]
     runs, first = cut(data, rows, starts)
