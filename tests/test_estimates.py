@@ -35,5 +35,12 @@ def test_sampled_triangle_and_transitivity_estimates(arcs):
     hits = sum(abs(approx.approx_triangle_count(arcs, p=0.1, seed=s).first()[0] - t) <= 0.1 * t for s in range(1, 6))
     assert hits == 5
     exact = metrics.global_transitivity(arcs).first()["transitivity"]
-    est = approx.approx_transitivity(arcs, target_wedges=20_000, seed=11).first()[0]
+    est = approx.approx_transitivity(arcs, draws=20_000, seed=11).first()[0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_triangle_estimate_holds_its_bound_on_a_small_graph(spark, data_dir):
+    small = spark.read.parquet(os.path.join(data_dir, "sf0.001", "friendships.parquet")).cache()
+    t = triangles.triangle_count(small).first()[0]
+    near = sum(abs(approx.approx_triangle_count(small, p=0.4, seed=s).first()[0] - t) <= 0.1 * t for s in range(40))
+    assert near >= 38

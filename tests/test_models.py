@@ -12,20 +12,19 @@ from trigon.plans import on_tables as jobs
 PAIRS = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (1, 6), (2, 3), (6, 7), (7, 8)]
 
 
-def test_open_pair_features_match_brute_force(spark):
+def test_pair_features_match_brute_force(spark):
     e = simple(PAIRS)
     adj = adjacency(e)
+    asked = [(u, v) for u in adj for v in adj if u < v]
+    pairs = spark.createDataFrame(asked + asked[:3], "u bigint, v bigint")
     got = {(r.u, r.v): (r.common, round(r.adamic_adar, 9), round(r.jaccard, 9))
-           for r in closure.open_pair_features(spark.createDataFrame(sorted(e), "u bigint, v bigint"), 3).collect()}
+           for r in closure.pair_features(spark.createDataFrame(sorted(e), "u bigint, v bigint"), pairs).collect()}
     want = {}
-    for u in adj:
-        for v in adj:
-            if u < v and v not in adj[u]:
-                ws = [w for w in adj[u] & adj[v] if len(adj[w]) <= 3]
-                if ws:
-                    aa = sum(1 / math.log(max(len(adj[w]), 2)) for w in ws)
-                    jac = len(ws) / (len(adj[u]) + len(adj[v]) - len(ws))
-                    want[(u, v)] = (len(ws), round(aa, 9), round(jac, 9))
+    for u, v in asked:
+        if v not in adj[u]:
+            ws = adj[u] & adj[v]
+            aa = sum(1 / math.log(max(len(adj[w]), 2)) for w in ws)
+            want[(u, v)] = (len(ws), round(aa, 9), round(len(ws) / (len(adj[u]) + len(adj[v]) - len(ws)), 9))
     assert got == want
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from trigon.operators import graph
 from trigon.plans import on_tables as jobs
 
 
@@ -28,3 +30,25 @@ def test_scan_reads_only_the_two_arc_columns(spark, data_dir):
     p = plan(df)
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in p
     assert "IsNotNull(dst)" in p or "isnotnull(dst" in p.lower()
+
+
+def test_a_hub_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 40_000
+        edges = spark.range(1, n).select(F.lit(0).cast("bigint").alias("u"), F.col("id").alias("v")).unionByName(
+            spark.range(1, n, 2).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v")))
+        joined = graph.with_degrees(edges, graph.degrees_of(edges))
+        assert joined.where("u = 0").agg(F.max("u_degree")).first()[0] == n - 1
+        joined.collect()
+        assert "skew=true" in plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

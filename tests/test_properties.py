@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from conftest import adjacency, arcs_df, brute_cliques, simple
-from trigon.operators import approx, cliques, communities, metrics, suggest, triangles, truss
+from trigon.operators import approx, cliques, communities, cores, metrics, suggest, triangles, truss
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -133,5 +133,20 @@ def test_estimators_are_exact_at_full_rate(spark, ps):
     exact = {r.node: float(r.triangles) for r in triangles.node_triangle_counts(arcs).collect()}
     assert local == exact
     want = metrics.global_transitivity(arcs).first()["transitivity"]
-    got = approx.approx_transitivity(arcs, target_wedges=10**9, seed=7).first()[0]
-    assert abs(got - want) < 1e-12
+    got = approx.approx_transitivity(arcs, draws=200_000, seed=7).first()[0]
+    assert abs(got - want) <= 0.05 * want
+
+
+@SETTINGS
+@given(pairs)
+def test_core_numbers_match_peeling(spark, ps):
+    want, left, k = {}, adjacency(simple(ps)), 1
+    while left:
+        low = [n for n, near in left.items() if len(near) < k]
+        if not low:
+            k += 1
+        for n in low:
+            want[n] = k - 1
+            for other in left.pop(n):
+                left.get(other, set()).discard(n)
+    assert {r.node: r.core for r in cores.k_core_numbers(arcs_df(spark, ps)).collect()} == want

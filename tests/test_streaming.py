@@ -12,7 +12,7 @@ import pytest
 
 from conftest import arcs_df
 from trigon.operators import feed, triangles
-from trigon.streaming import feed_stream, sampled
+from trigon.streaming import feed_stream
 
 SCHEMA = "event_id bigint, user_id bigint, friend_id bigint, action string, event_time timestamp, received_at timestamp"
 
@@ -58,10 +58,10 @@ def test_stream_survives_restart_and_replay(spark, feed_files, tmp_path):
     root = str(tmp_path / "state")
     write_chunk(spark, chunks[0], src, "part0")
     write_chunk(spark, chunks[1], src, "part1")
-    stream = feed_stream.event_stream(spark, str(src), glob="*.parquet")
+    stream = feed_stream.event_stream(spark, str(src))
     feed_stream.run_feed_stream(spark, arcs, stream, root, triangles=True)
     write_chunk(spark, chunks[2], src, "part2")
-    stream = feed_stream.event_stream(spark, str(src), glob="*.parquet")
+    stream = feed_stream.event_stream(spark, str(src))
     t = feed_stream.run_feed_stream(spark, arcs, stream, root, triangles=True)
 
     all_events = spark.createDataFrame(events, SCHEMA)
@@ -81,23 +81,19 @@ def test_stream_survives_restart_and_replay(spark, feed_files, tmp_path):
     assert {tuple(r) for r in feed_stream.current_friendships(spark, t).collect()} == want_edges
 
 
-def test_sampled_stream_is_bounded_and_exact_when_it_fits(spark, tmp_path):
-    snap, events = made_up_feed(seed=9, n=120)
-    arcs = arcs_df(spark, snap)
-    src = tmp_path / "feed"
-    src.mkdir()
-    write_chunk(spark, events[:60], src, "a")
-    write_chunk(spark, events[60:], src, "b")
-    all_events = spark.createDataFrame(events, SCHEMA)
-    exact = triangles.count_triangles(feed.current_edges(arcs, all_events)).first()[0]
-
-    roomy = str(tmp_path / "roomy")
-    sampled.run_sampled_stream(spark, arcs, feed_stream.event_stream(spark, str(src), glob="*.parquet"), roomy,
-                               max_pairs=10_000, seed=3)
-    assert sampled.triangle_estimate(spark, roomy).first()[0] == exact
-
-    tight = str(tmp_path / "tight")
-    sampled.run_sampled_stream(spark, arcs, feed_stream.event_stream(spark, str(src), glob="*.parquet"), tight,
-                               max_pairs=12, seed=3)
-    size = sampled.sample_size(spark, tight).first()
-    assert size["pairs"] <= 12 and size["colours"] > 1
+
+def test_one_file_and_a_folder_of_parts_give_the_same_tables(spark, feed_files, tmp_path):
+    snap, events, chunks, _ = feed_files
+    arcs, parts = arcs_df(spark, snap), tmp_path / "events.parquet"
+    parts.mkdir()
+    for i, chunk in enumerate(chunks):
+        write_chunk(spark, chunk, parts, f"part{i}")
+    whole = tmp_path / "whole"
+    whole.mkdir()
+    write_chunk(spark, events, whole, "events")
+    got = []
+    for path in (parts, whole / "events.parquet"):
+        t = feed_stream.run_feed_stream(spark, arcs, feed_stream.event_stream(spark, str(path)),
+                                        str(tmp_path / f"state{len(got)}"), triangles=False)
+        got.append({tuple(r) for r in feed_stream.current_friendships(spark, t).collect()})
+    assert got[0] == got[1]

@@ -18,5 +18,5 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     other = right.select(*[F.col(k).alias(f"{k}__right") for k in keys],
                          *[c for c in right.columns if c not in keys])
-    match = F.struct(*[left[k].alias(k) for k in keys]) == F.struct(*[other[f"{k}__right"].alias(k) for k in keys])
+    match = F.struct(*keys) == F.struct(*[F.col(f"{k}__right").alias(k) for k in keys])
     return left.join(other, match, how).drop(*[f"{k}__right" for k in keys])

@@ -5,8 +5,8 @@
   every triangle has exactly one such edge, so ``sum / p`` is unbiased, contributions of
   different edges are independent, and the expensive intersection step shrinks by ``p``.
 - Transitivity samples *forward wedges* (connected triples centred on their lowest-ranked
-  vertex) with a probability chosen so that about ``target_wedges`` are drawn, and checks
-  which of them close; the triple total W is exact and cheap.
+  vertex), a fixed number of them with replacement, and checks which of them close; the
+  triple total W is exact and cheap.
 - Node counts use HyperLogLog and degree quantiles use Spark's approximate percentile, both
   merged map-side.
 
@@ -84,32 +84,32 @@ def approx_local_triangle_counts(arcs: DataFrame, p: float = 0.1, seed: int | No
     )
 
 
-def approx_transitivity(arcs: DataFrame, target_wedges: int = 2_000_000, seed: int | None = None) -> DataFrame:
+def approx_transitivity(arcs: DataFrame, draws: int = 400_000, seed: int | None = None) -> DataFrame:
     """Estimated global clustering coefficient 3T / W from a sample of connected triples.
 
-    W = sum of d(d-1)/2 is exact. T is estimated from forward wedges ``(apex, mid, y)``,
-    ``apex < mid < y`` in rank, each kept with probability ``q = min(1, target / W⁺)``, W⁺
-    the number of forward wedges (exact, from forward degrees): the closed share of the
-    sample times W⁺ estimates T, since each triangle is exactly one closed forward wedge.
-    The sample size, not the graph, bounds the closure join.
+    W = sum of d(d-1)/2 is exact. T is estimated from about ``draws`` forward wedges, drawn with
+    replacement: each apex draws in proportion to its wedges, straight from its forward list, so
+    no wedge is listed that is not drawn. Each triangle is exactly one closed forward wedge, so
+    the closed share of the draws times the number of forward wedges estimates T. The sample is
+    the same size for every graph.
     """
     seed = new_seed() if seed is None else seed
     e = simple_edges(arcs)
     o = oriented(e)
-    adj = adjacency(o)
-    fwd = adj.select(F.size("nbrs").cast("double").alias("k"))
-    wplus = fwd.agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("wplus"))
-    wp = F.coalesce(F.col("wplus"), F.lit(0.0))
-    q = wplus.select(F.when(wp > 0, F.least(F.lit(1.0), F.lit(float(target_wedges)) / wp)).otherwise(F.lit(1.0)).alias("q"))
-    f = frontier(adj).crossJoin(F.broadcast(q))
-    kept = f.select(
-        "mid", "q",
-        F.explode(F.filter("later", lambda y: uniform01(seed, F.col("apex"), F.col("mid"), y) < F.col("q"))).alias("y"),
-    )
+    lists = adjacency(o).where(F.size("nbrs") >= 2).withColumn("k", F.size("nbrs").cast("long"))
+    total = lists.agg(F.sum(F.expr("k * (k - 1) div 2")).alias("total"))
+    due = F.expr("k * (k - 1) div 2") * F.lit(float(draws)) / F.col("total")
+    times = F.floor(due + uniform01(seed, "node")).cast("int")
+    drawn = lists.crossJoin(F.broadcast(total)).withColumn("times", times).where("times > 0").select(
+        "node", "nbrs", "k", "total", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("draw"))
+    one = F.floor(uniform01(seed + 1, "node", "draw") * F.col("k")).cast("int")
+    two = F.floor(uniform01(seed + 2, "node", "draw") * (F.col("k") - 1)).cast("int")
+    two = two + (two >= one).cast("int")
+    ends = drawn.select("total", F.get("nbrs", F.least(one, two)).alias("mid"), F.get("nbrs", F.greatest(one, two)).alias("y"))
     closing = o.select(F.col("src").alias("mid"), F.col("dst").alias("y"))
-    closed = kept.join(closing, ["mid", "y"], "left_semi")
-    t_est = closed.agg(F.sum(1.0 / F.col("q")).alias("t"))
-    w = degrees_of(e).agg(F.sum(F.col("degree") * (F.col("degree") - 1) / 2).cast("double").alias("w"))
+    t_est = ends.join(closing, ["mid", "y"], "left_semi").agg(
+        (F.count(F.lit(1)) * F.max("total") / F.lit(float(draws))).alias("t"))
+    w = degrees_of(e).agg(F.sum(F.expr("degree * (degree - 1) div 2")).cast("double").alias("w"))
     return w.crossJoin(t_est).select(
         F.when(F.coalesce(F.col("w"), F.lit(0.0)) == 0, F.lit(0.0))
         .otherwise(3.0 * F.coalesce(F.col("t"), F.lit(0.0)) / F.col("w"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.operators.graph import GRAPH_CTES, adjacency, oriented, simple_edges
+from trigon.functions.joins import spread_join
 from trigon.operators.triangles import extend, frontier
 
 
@@ -32,7 +33,7 @@ def _deepen(rows: DataFrame, adj: DataFrame, level: int) -> DataFrame:
         *keep, node, F.slice("common", F.col("pos") + 2, n - F.col("pos") - 1).alias("later")
     )
     nbrs = adj.select(F.col("node").alias(node), F.col("nbrs").alias("node_nbrs"))
-    return step.join(nbrs, node).select(*keep, node, F.array_intersect("later", "node_nbrs").alias("common"))
+    return spread_join(step, nbrs, node).select(*keep, node, F.array_intersect("later", "node_nbrs").alias("common"))
 
 
 def clique_rows(edges: DataFrame, k: int) -> DataFrame:

@@ -3,12 +3,8 @@
 Two triangles are linked when they share an edge; a community is the vertex set of a
 connected group of linked triangles. Equivalently, edges that lie in a triangle are joined
 through their triangles, and a community is a connected component of that edge-triangle
-graph. Components are found by min-label propagation: every edge starts labelled by
-itself, each round a triangle takes the smallest label of its three edges and every edge
-the smallest label of its triangles. The fixed point labels each edge with the smallest
-edge of its community, which is the community's name. Rounds are checkpointed in the
-shared folder; all keys are edges or triangles, never a single node, so a hub's many
-triangles spread over many tasks.
+graph, whose nodes are edges, so a hub's many triangles spread over many tasks. The smallest
+edge of a community is its name.
 """
 
 from __future__ import annotations
@@ -16,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.operators.components import connected_components
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import triangles_of
-from trigon.session import cut_lineage
 
 
 def _edge(a: str, b: str) -> F.Column:
@@ -27,19 +23,11 @@ def _edge(a: str, b: str) -> F.Column:
 
 def edge_communities(edges: DataFrame) -> DataFrame:
     """``(edge, label)``: each edge in a triangle with its community's smallest edge."""
-    t = triangles_of(edges).select(F.struct("apex", "x", "y").alias("tri"), "apex", "x", "y")
-    membership = cut_lineage(t.select("tri", F.explode(F.array(
-        _edge("apex", "x"), _edge("apex", "y"), _edge("x", "y"))).alias("edge")))
-    labels = cut_lineage(membership.select("edge").distinct().select("edge", F.col("edge").alias("label")))
-    while True:
-        rows = membership.join(labels, "edge")
-        tri_label = rows.groupBy("tri").agg(F.min("label").alias("tri_label"))
-        back = rows.join(tri_label, "tri").groupBy("edge").agg(
-            F.min("tri_label").alias("new"), F.first("label").alias("old"))
-        step = cut_lineage(back)
-        labels = step.select("edge", F.least("new", "old").alias("label"))
-        if step.where(F.col("new") < F.col("old")).isEmpty():
-            return labels
+    first = _edge("apex", "x")
+    links = triangles_of(edges).select(F.explode(F.array(
+        F.struct(first.alias("a"), _edge("apex", "y").alias("b")), F.struct(first.alias("a"), _edge("x", "y").alias("b")),
+    )).alias("link")).select("link.a", "link.b")
+    return connected_components(links, "a", "b").select(F.col("node").alias("edge"), F.col("component").alias("label"))
 
 
 def communities_of(edges: DataFrame) -> DataFrame:

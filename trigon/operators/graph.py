@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.functions.ids import rank_before
+from trigon.functions.joins import spread_join
 
 
 def simple_edges(arcs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -67,12 +68,12 @@ def degree_distribution(arcs: DataFrame) -> DataFrame:
 def with_degrees(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     """Canonical edges with both end degrees: ``(u, v, u_degree, v_degree)``.
 
-    Two shuffle joins keyed by node. The degree table grows with the graph, so it is not
-    forced into a broadcast; adaptive execution splits the partition of a hub key.
+    The degree table grows with the graph, so it is not forced into a broadcast. Both sides of
+    each join are shuffled for it, which lets adaptive execution split the edges of a hub.
     """
     du = degrees.select(F.col("node").alias("u"), F.col("degree").alias("u_degree"))
     dv = degrees.select(F.col("node").alias("v"), F.col("degree").alias("v_degree"))
-    return edges.join(du, "u").join(dv, "v").select("u", "v", "u_degree", "v_degree")
+    return spread_join(spread_join(edges, du, "u"), dv, "v").select("u", "v", "u_degree", "v_degree")
 
 
 def oriented(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
 from trigon.functions.text import collapse_spaces, handle_key
 from trigon.operators.graph import GRAPH_CTES, degrees_of, simple_edges
 from trigon.operators.triangles import TRIANGLE_CTES, apex_counts_of, count_triangles
@@ -60,7 +61,7 @@ def area_triangle_counts(arcs: DataFrame, members: DataFrame, areas: DataFrame)
     e = simple_edges(arcs)
     au = area_of.select(F.col("user_id").alias("u"), F.col("area_id").alias("au"))
     av = area_of.select(F.col("user_id").alias("v"), F.col("area_id").alias("av"))
-    inside = e.join(au, "u").join(av, "v").where(F.col("au") == F.col("av")).select("u", "v")
+    inside = spread_join(spread_join(e, au, "u"), av, "v").where(F.col("au") == F.col("av")).select("u", "v")
     per_apex = apex_counts_of(inside).join(area_of.withColumnRenamed("user_id", "apex"), "apex")
     tri = per_apex.groupBy("area_id").agg(F.sum("triangles").alias("triangles"))
     people = area_of.groupBy("area_id").agg(F.count(F.lit(1)).alias("members"))
@@ -79,9 +80,8 @@ def active_member_triangle_count(arcs: DataFrame, members: DataFrame) -> DataFra
     active = distinct_members(members).where(F.col("status") == "active").select("user_id")
     e = simple_edges(arcs)
     inside = (
-        e.join(active.withColumnRenamed("user_id", "u"), "u", "left_semi")
-        .join(active.withColumnRenamed("user_id", "v"), "v", "left_semi")
-        .select("u", "v")
+        spread_join(spread_join(e, active.withColumnRenamed("user_id", "u"), "u", "left_semi"),
+                    active.withColumnRenamed("user_id", "v"), "v", "left_semi").select("u", "v")
     )
     nodes = degrees_of(e).join(active.withColumnRenamed("user_id", "node"), "node", "left_semi")
     return count_triangles(inside).crossJoin(

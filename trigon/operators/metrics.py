@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
 from trigon.operators.graph import GRAPH_CTES, degrees_of, simple_edges
 from trigon.operators.triangles import (
     TRIANGLE_CTES,
@@ -40,7 +41,7 @@ def global_transitivity(arcs: DataFrame) -> DataFrame:
     """Triangles, connected triples and their ratio 3T / triples (0.0 with no triples)."""
     e = simple_edges(arcs)
     triples = degrees_of(e).agg(
-        F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("long").alias("connected_triples")
+        F.coalesce(F.sum(F.expr("degree * (degree - 1) div 2")), F.lit(0)).cast("long").alias("connected_triples")
     )
     t = count_triangles(e)
     return t.crossJoin(triples).select(
@@ -57,7 +58,7 @@ def edge_overlap(arcs: DataFrame) -> DataFrame:
     s = edge_support_of(e)
     du = deg.select(F.col("node").alias("u"), F.col("degree").alias("du"))
     dv = deg.select(F.col("node").alias("v"), F.col("degree").alias("dv"))
-    j = s.join(du, "u").join(dv, "v")
+    j = spread_join(spread_join(s, du, "u"), dv, "v")
     denom = F.col("du") + F.col("dv") - F.col("support") - 2
     return j.select("u", "v", F.col("support").alias("common"),
                     F.when(denom == 0, F.lit(0.0)).otherwise(F.col("support") / denom).alias("overlap"))

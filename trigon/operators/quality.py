@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
+
 
 def _ids(members: DataFrame) -> DataFrame:
     return members.select("user_id").distinct()
@@ -23,7 +25,7 @@ def dangling_arcs(arcs: DataFrame, members: DataFrame) -> DataFrame:
     ids = _ids(members)
     ks = ids.select(F.col("user_id").alias("src"), F.lit(True).alias("src_known"))
     kd = ids.select(F.col("user_id").alias("dst"), F.lit(True).alias("dst_known"))
-    j = a.join(ks, "src", "left").join(kd, "dst", "left")
+    j = spread_join(spread_join(a, ks, "src", "left"), kd, "dst", "left")
     s_missing = F.col("src_known").isNull()
     d_missing = F.col("dst_known").isNull()
     return j.where(s_missing | d_missing).select(

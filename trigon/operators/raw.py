@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.functions.ids import rank_before
+from trigon.functions.joins import spread_join
 
 
 def forward_multiset(arcs: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def forward_multiset(arcs: DataFrame) -> DataFrame:
     counted = rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
     ds = deg.select(F.col("src"), F.col("degree").alias("src_degree"))
     dd = deg.select(F.col("src").alias("dst"), F.col("degree").alias("dst_degree"))
-    kept = counted.join(ds, "src").join(dd, "dst")
+    kept = spread_join(spread_join(counted, ds, "src"), dd, "dst")
     return kept.where(rank_before("src_degree", "src", "dst_degree", "dst")).select(
         "src", "dst", "src_degree", "dst_degree", "c"
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
 from trigon.operators.graph import GRAPH_CTES, both_directions, degrees_of, simple_edges
 
 
@@ -20,7 +21,7 @@ def common_friend_pairs(edges: DataFrame, max_degree: int) -> DataFrame:
     """``(x, y, common)`` with ``x < y``: common friends of degree <= max_degree, common >= 1."""
     arcs = both_directions(edges)
     small = degrees_of(edges).where(F.col("degree") <= max_degree).select(F.col("node").alias("src"))
-    lists = arcs.join(small, "src", "left_semi").groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("nb"))
+    lists = spread_join(arcs, small, "src", "left_semi").groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("nb"))
     pe = lists.select("nb", F.posexplode("nb").alias("pos", "x"))
     pairs = pe.select("x", F.explode(F.slice("nb", F.col("pos") + 2, F.size("nb"))).alias("y"))
     return pairs.groupBy("x", "y").agg(F.count(F.lit(1)).cast("long").alias("common"))

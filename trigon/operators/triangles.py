@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
 from trigon.operators.graph import GRAPH_CTES, adjacency, degrees_of, oriented, simple_edges
 
 
@@ -40,7 +41,7 @@ def extend(rows: DataFrame, adj: DataFrame) -> DataFrame:
     for larger cliques).
     """
     mid_adj = adj.select(F.col("node").alias("mid"), F.col("nbrs").alias("mid_nbrs"))
-    return rows.join(mid_adj, "mid").select(
+    return spread_join(rows, mid_adj, "mid").select(
         *[c for c in rows.columns if c != "later"],
         F.array_intersect("later", "mid_nbrs").alias("common"),
     )
@@ -80,12 +81,11 @@ def node_counts_of(edges: DataFrame) -> DataFrame:
     three vertices. The sums combine map-side before the shuffle."""
     c = closures_of(edges).where(F.size("common") > 0)
     n = F.size("common")
-    ends = c.select(F.inline(F.array(
-        F.struct(F.col("apex").alias("node"), n.alias("t")),
-        F.struct(F.col("mid").alias("node"), n.alias("t")),
+    credits = c.select(F.inline(F.concat(
+        F.array(F.struct(F.col("apex").alias("node"), n.alias("t")), F.struct(F.col("mid").alias("node"), n.alias("t"))),
+        F.transform("common", lambda w: F.struct(w.alias("node"), F.lit(1).alias("t"))),
     )))
-    thirds = c.select(F.explode("common").alias("node"), F.lit(1).alias("t"))
-    per = ends.unionByName(thirds).groupBy("node").agg(F.sum("t").cast("long").alias("triangles"))
+    per = credits.groupBy("node").agg(F.sum("t").cast("long").alias("triangles"))
     nodes = degrees_of(edges).select("node")
     return nodes.join(per, "node", "left").select("node", F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
@@ -94,14 +94,13 @@ def edge_support_of(edges: DataFrame) -> DataFrame:
     """``(u, v, support)`` for every canonical edge: the triangles containing it (0 allowed)."""
     c = closures_of(edges).where(F.size("common") > 0)
     n = F.size("common")
-    first = c.select(F.col("apex").alias("p"), F.col("mid").alias("q"), n.alias("t"))
-    tri = c.select("apex", "mid", F.explode("common").alias("w"))
-    others = tri.select(F.inline(F.array(
-        F.struct(F.col("apex").alias("p"), F.col("w").alias("q"), F.lit(1).alias("t")),
-        F.struct(F.col("mid").alias("p"), F.col("w").alias("q"), F.lit(1).alias("t")),
+    sides = c.select(F.inline(F.concat(
+        F.array(F.struct(F.col("apex").alias("p"), F.col("mid").alias("q"), n.alias("t"))),
+        F.transform("common", lambda w: F.struct(F.col("apex").alias("p"), w.alias("q"), F.lit(1).alias("t"))),
+        F.transform("common", lambda w: F.struct(F.col("mid").alias("p"), w.alias("q"), F.lit(1).alias("t"))),
     )))
     per = (
-        first.unionByName(others)
+        sides
         .select(F.least("p", "q").alias("u"), F.greatest("p", "q").alias("v"), "t")
         .groupBy("u", "v")
         .agg(F.sum("t").cast("long").alias("support"))
@@ -180,7 +179,7 @@ def wedge_pairs(arcs: DataFrame) -> DataFrame:
 def closed_pairs(arcs: DataFrame) -> DataFrame:
     """The wedge pairs that are edges of G, with their apexes."""
     e = simple_edges(arcs)
-    return _pairs(e).join(_edge_keys(e), ["x", "y"], "left_semi")
+    return triangles_of(e).groupBy("x", "y").agg(F.sort_array(F.collect_list("apex")).alias("apexes"))
 
 
 def open_wedge_pairs(arcs: DataFrame) -> DataFrame:
@@ -198,7 +197,7 @@ def wedge_count(arcs: DataFrame) -> DataFrame:
     o = oriented(e)
     fwd = o.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
     w = fwd.agg(
-        F.coalesce(F.sum(F.col("k") * (F.col("k") - 1) / 2), F.lit(0)).cast("long").alias("wedges"),
+        F.coalesce(F.sum(F.expr("k * (k - 1) div 2")), F.lit(0)).cast("long").alias("wedges"),
         F.count(F.when(F.col("k") >= 2, 1)).cast("long").alias("apexes"),
     )
     closed = count_triangles(e).select(F.col("triangles").alias("closed"))

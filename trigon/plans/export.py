@@ -66,8 +66,7 @@ def sampled_apexes(edges: DataFrame, n: int) -> DataFrame:
 
 
 def _sampled_triangles(edges: DataFrame, n: int) -> DataFrame:
-    # The sample holds at most n ids, so the filter is a broadcast semi-join of n rows.
-    keep = F.broadcast(sampled_apexes(edges, n))
+    keep = sampled_apexes(edges, n)
     c = closures_of(edges).join(keep, "apex", "left_semi").where(F.size("common") > 0)
     return c.select("apex", F.col("mid").alias("x"), F.explode("common").alias("y"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trigon.operators import (
     approx,
@@ -17,6 +18,7 @@ from trigon.operators import (
     closure,
     communities,
     copurchase,
+    cores,
     feed,
     graph,
     members,
@@ -30,7 +32,7 @@ from trigon.operators import (
 from trigon.operators import triangles as tri
 from trigon.plans import export, ingest, jobs
 from trigon.session import scratch_path
-from trigon.streaming import daily, feed_stream, sampled
+from trigon.streaming import daily, feed_stream
 from trigon.sources.edge_text import bad_edge_lines, good_arcs
 from trigon.sources.tables import read_table
 
@@ -102,13 +104,14 @@ def k_clique_counts(spark, folder): return cliques.k_clique_counts(_arcs(spark,
 def apex_four_clique_counts(spark, folder): return cliques.apex_four_clique_counts(_arcs(spark, folder))
 def k_truss(spark, folder): return truss.k_truss(_arcs(spark, folder), k=4)
 def truss_numbers(spark, folder): return truss.truss_numbers(_arcs(spark, folder))
+def k_core_numbers(spark, folder): return cores.k_core_numbers(_arcs(spark, folder))
 def triangle_communities(spark, folder): return communities.triangle_communities(_arcs(spark, folder))
 
 
 # Estimates
 def approx_node_count(spark, folder): return approx.approx_node_count(_arcs(spark, folder))
 def approx_degree_quantiles(spark, folder): return approx.approx_degree_quantiles(_arcs(spark, folder))
-def approx_triangle_count(spark, folder): return approx.approx_triangle_count(_arcs(spark, folder), p=0.1)
+def approx_triangle_count(spark, folder): return approx.approx_triangle_count(_arcs(spark, folder), p=0.4)
 def approx_transitivity(spark, folder): return approx.approx_transitivity(_arcs(spark, folder))
 def approx_local_triangle_counts(spark, folder):
     return approx.approx_local_triangle_counts(_arcs(spark, folder), p=0.1)
@@ -148,7 +151,7 @@ def edge_line_quarantine(spark, folder):
     return bad_edge_lines(_lines(spark, folder)).select("line_id", "file_name", "line")
 
 
-def edge_file_triangle_count(spark, folder): return jobs.edge_file_triangle_count(_lines(spark, folder))
+def edge_file_triangle_count(spark, folder): return jobs.edge_file_triangle_count(_lines(spark, folder), report=True)
 
 
 def edge_file_ingest(spark, folder):
@@ -194,7 +197,7 @@ def triangle_count_delta(spark, folder): return feed.triangle_count_delta(_arcs(
 def member_friend_activity(spark, folder): return feed.member_friend_activity(_events(spark, folder))
 def late_event_report(spark, folder): return feed.late_event_report(_events(spark, folder))
 def daily_friendship_changes(spark, folder):
-    events = feed_stream.event_stream(spark, folder, glob="friend_events.parquet")
+    events = feed_stream.event_stream(spark, f"{folder}/friend_events.parquet")
     return daily.run_daily_changes(spark, events, scratch_path(spark, "daily_changes"))
 def triangles_closed_per_day(spark, folder):
     return replay.triangles_closed_per_day(_arcs(spark, folder), _events(spark, folder))
@@ -202,7 +205,7 @@ def triangles_closed_per_day(spark, folder):
 
 # Change feed (stream): the feed table is read as a stream of its files.
 def _feed_stream(spark, folder, triangles):
-    events = feed_stream.event_stream(spark, folder, glob="friend_events.parquet")
+    events = feed_stream.event_stream(spark, f"{folder}/friend_events.parquet")
     return feed_stream.run_feed_stream(spark, _arcs(spark, folder), events, scratch_path(spark, "feed_stream"),
                                        triangles=triangles)
 
@@ -219,12 +222,9 @@ def current_triangle_counts(spark, folder):
     return feed_stream.node_triangle_counts(spark, _feed_stream(spark, folder, triangles=True))
 
 
-def approx_streaming_triangle_count(spark, folder):
-    events = feed_stream.event_stream(spark, folder, glob="friend_events.parquet")
-    root = sampled.run_sampled_stream(spark, _arcs(spark, folder), events, scratch_path(spark, "sampled_stream"),
-                                      max_pairs=2_000_000)
-    return sampled.triangle_estimate(spark, root)
-
-
 def friendship_closure_model(spark, folder):
-    return closure.friendship_closure_model(_arcs(spark, folder), _events(spark, folder), max_degree=1000)
+    """Judges friend suggestions and the pairs that the feed names."""
+    arcs, events = _arcs(spark, folder), _events(spark, folder)
+    suggested = suggest.friend_of_friend_candidates(arcs).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    named = feed.friend_event_dedupe(events).select("u", "v")
+    return closure.friendship_closure_model(arcs, events, suggested.unionByName(named))

@@ -27,6 +27,7 @@ and checked at the other end by pair-key lookups, so a hub's friend list is neve
 from __future__ import annotations
 
 import os
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +65,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def event_stream(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """The change feed at ``path`` (a folder of Parquet files) read as a stream."""
-    reader = spark.read
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    schema = reader.parquet(path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        stream = stream.option("pathGlobFilter", glob)
-    return stream.parquet(path)
+def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """The change feed at ``path`` (a Parquet file or a folder of them) read as a stream."""
+    schema = spark.read.parquet(path).schema
+    # A stream takes a plain path to be a folder; as a pattern it may also match a single file.
+    pattern = re.sub(r"(.)/*$", r"[\1]", path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def _decisions(spark: SparkSession, t: FeedTables, upto: int) -> DataFrame:
