@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from trigon.plans import ingest
 from trigon.sources.edge_text import parse_edge_lines
 
@@ -33,13 +35,36 @@ def test_one_shot_ingest(spark, tmp_path):
 def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
     table = str(tmp_path / "landed")
     lines = lines_df(spark)
-    first = ingest.incremental_edge_file_ingest(lines, table, files_per_batch=1, max_batches=1)
+    first = ingest.incremental_edge_file_ingest(lines, table, max_files=1)
     assert {r.file_name for r in first.collect()} == {"a.tsv"}
-    ingest.incremental_edge_file_ingest(lines, table, files_per_batch=1, max_batches=1)
-    done = ingest.incremental_edge_file_ingest(lines, table, files_per_batch=1)
+    ingest.incremental_edge_file_ingest(lines, table, max_files=1)
+    done = ingest.incremental_edge_file_ingest(lines, table)
     got = sorted((r.line_id, r.src, r.dst) for r in done.collect())
     parsed = parse_edge_lines(lines).where("is_good")
     want = sorted((r.line_id, r.src, r.dst) for r in parsed.collect())
     assert got == want
     assert ingest.committed_files(spark, table).count() == 3
     assert ingest.quarantined_lines(spark, table).count() == 5
+
+
+def test_a_stop_before_the_commit_neither_loses_nor_repeats_a_file(spark, tmp_path, monkeypatch):
+    table, lines = str(tmp_path / "landed"), lines_df(spark)
+    ingest.incremental_edge_file_ingest(lines, table, max_files=1)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(ingest, "_commit", stop)
+        ingest.incremental_edge_file_ingest(lines, table)
+    assert [r.file_name for r in ingest.committed_files(spark, table).collect()] == ["a.tsv"]
+    assert {r.file_name for r in ingest.landed_arcs(spark, table).collect()} == {"a.tsv"}
+    for _ in range(2):  # the second call finds nothing new
+        done = ingest.incremental_edge_file_ingest(lines, table)
+        good = parse_edge_lines(lines).where("is_good")
+        assert sorted(r.line_id for r in done.collect()) == sorted(r.line_id for r in good.collect())
+    assert ingest.quarantined_lines(spark, table).count() == 5
+
+
+def test_nothing_to_land_gives_an_empty_table(spark, tmp_path):
+    assert ingest.incremental_edge_file_ingest(lines_df(spark).limit(0), str(tmp_path / "landed")).count() == 0

@@ -36,11 +36,10 @@ def made_up_feed(seed=5, n=160):
 
 
 @pytest.fixture(scope="module")
-def feed_files(spark, tmp_path_factory):
+def feed_files():
     snap, events = made_up_feed()
-    src = tmp_path_factory.mktemp("feed")
     chunks = [events[i::3] for i in range(3)]
-    return snap, events, chunks, src
+    return snap, events, chunks
 
 
 def write_chunk(spark, rows, folder, name):
@@ -52,8 +51,12 @@ def write_chunk(spark, rows, folder, name):
     pq.write_table(table, str(folder / f"{name}.parquet"))
 
 
-def test_stream_survives_restart_and_replay(spark, feed_files, tmp_path):
-    snap, events, chunks, src = feed_files
+@pytest.mark.parametrize("fold_every", [1, 50])
+def test_stream_survives_restart_and_replay(spark, feed_files, tmp_path, monkeypatch, fold_every):
+    monkeypatch.setattr(feed_stream, "FOLD_EVERY", fold_every)
+    snap, events, chunks = feed_files
+    src = tmp_path / "feed"
+    src.mkdir()
     arcs = arcs_df(spark, snap)
     root = str(tmp_path / "state")
     write_chunk(spark, chunks[0], src, "part0")
@@ -81,9 +84,8 @@ def test_stream_survives_restart_and_replay(spark, feed_files, tmp_path):
     assert {tuple(r) for r in feed_stream.current_friendships(spark, t).collect()} == want_edges
 
 
-
 def test_one_file_and_a_folder_of_parts_give_the_same_tables(spark, feed_files, tmp_path):
-    snap, events, chunks, _ = feed_files
+    snap, events, chunks = feed_files
     arcs, parts = arcs_df(spark, snap), tmp_path / "events.parquet"
     parts.mkdir()
     for i, chunk in enumerate(chunks):

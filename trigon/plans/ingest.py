@@ -1,38 +1,31 @@
 """Landing edge-list dump lines as clean arc tables, with bad lines quarantined.
 
 :func:`edge_file_ingest` is a one-shot job: all lines in, a symmetric arc table and a
-quarantine table out. :func:`incremental_edge_file_ingest` lands dump files a batch at a
-time into an append-only table and records each committed file, so that a job stopped at
-any point resumes with the files not yet committed: a file's rows are written into their
-own partition (overwritten if a previous attempt died half-way) before the file is
-recorded as committed, so no file is lost or landed twice.
+quarantine table out. :func:`incremental_edge_file_ingest` adds the dump files that are new to
+an append-only table. Everything that one call lands lies in a folder of its own, and counts
+only once a single commit row names that folder. A job stopped at any point leaves no trace in
+the table, and the next call lands the same files again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from trigon.functions.joins import spread_join
 from trigon.operators.graph import normalize_edges
+from trigon.session import matching_paths
 from trigon.sources.edge_text import EDGE_LINE_CTES, bad_edge_lines, good_arcs, parse_edge_lines
 
-LANDED_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("src", T.LongType()),
-    T.StructField("dst", T.LongType()),
-    T.StructField("file_key", T.StringType()),
-])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("file_key", T.StringType()),
-])
-COMMIT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+#: Tables of a landing folder; ``load`` names the call that wrote a row.
+SCHEMAS = {
+    "lines": "line_id bigint, file_name string, line string, src bigint, dst bigint, load string, is_good boolean",
+    "files": "file_name string, load string",
+    "commits": "load string",
+}
 
 
 def edge_file_ingest(lines: DataFrame, arcs_path: str, quarantine_path: str, on_error: str = "drop") -> DataFrame:
@@ -47,70 +40,57 @@ def edge_file_ingest(lines: DataFrame, arcs_path: str, quarantine_path: str, on_
     return spark.read.parquet(arcs_path)
 
 
-def _file_key() -> F.Column:
-    # A stable, partition-safe folder name for a dump file.
-    return F.concat(F.lit("f"), F.sha1(F.col("file_name")))
+def _read(spark: SparkSession, table_path: str, table: str) -> DataFrame:
+    path = os.path.join(table_path, table)
+    if not matching_paths(spark, path):
+        return spark.createDataFrame([], SCHEMAS[table])
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
-    if os.path.exists(path) or not path.startswith("/"):
-        try:
-            return spark.read.schema(schema).option("basePath", path).parquet(path)
-        except Exception as err:  # a folder that was never written
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-    return spark.createDataFrame([], schema)
+def _committed(spark: SparkSession, table_path: str, table: str) -> DataFrame:
+    return _read(spark, table_path, table).join(_read(spark, table_path, "commits"), "load", "left_semi")
 
 
-def committed_files(spark, table_path: str) -> DataFrame:
+def committed_files(spark: SparkSession, table_path: str) -> DataFrame:
     """The dump files already landed in the table at ``table_path``."""
-    return _read_or_empty(spark, os.path.join(table_path, "_commits"), COMMIT_SCHEMA)
+    return _committed(spark, table_path, "files").select("file_name")
 
 
-def landed_arcs(spark, table_path: str) -> DataFrame:
+def landed_arcs(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed table: ``(line_id, file_name, src, dst)`` per good line of committed files."""
-    arcs = _read_or_empty(spark, os.path.join(table_path, "arcs"), LANDED_SCHEMA)
-    done = committed_files(spark, table_path)
-    return arcs.join(done.distinct(), "file_name", "left_semi").select("line_id", "file_name", "src", "dst")
+    return _committed(spark, table_path, "lines").where("is_good").select("line_id", "file_name", "src", "dst")
 
 
-def incremental_edge_file_ingest(lines: DataFrame, table_path: str, files_per_batch: int = 1,
-                                 max_batches: int | None = None) -> DataFrame:
-    """Land uncommitted dump files, ``files_per_batch`` at a time; return the landed table.
+def quarantined_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """Bad lines of committed files: ``(line_id, file_name, line)``."""
+    return _committed(spark, table_path, "lines").where("not is_good").select("line_id", "file_name", "line")
+
+
+def incremental_edge_file_ingest(lines: DataFrame, table_path: str, max_files: int | None = None) -> DataFrame:
+    """Land the dump files that are not committed yet, all in one pass; return the landed table.
 
-    ``max_batches`` stops early (as a stop would); calling again resumes. Only the list of
-    pending file names is brought to the driver; the lines themselves stay in Spark.
+    ``max_files`` lands only so many, in the order of their names; calling again goes on with
+    the others. One call at a time may write to a table.
     """
     spark = lines.sparkSession
-    arcs_path = os.path.join(table_path, "arcs")
-    bad_path = os.path.join(table_path, "quarantine")
-    commits_path = os.path.join(table_path, "_commits")
-    done = committed_files(spark, table_path)
-    pending = [
-        r.file_name
-        for r in lines.select("file_name").distinct().join(done, "file_name", "left_anti").orderBy("file_name").collect()
-    ]
-    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    if max_batches is not None:
-        batches = batches[:max_batches]
-    for names in batches:
-        part = parse_edge_lines(lines.where(F.col("file_name").isin(names))).withColumn("file_key", _file_key())
-        _overwrite_partitions(part.where("is_good").select(*LANDED_SCHEMA.fieldNames()), arcs_path)
-        _overwrite_partitions(part.where(~F.col("is_good")).select(*QUARANTINE_SCHEMA.fieldNames()), bad_path)
-        spark.createDataFrame([(n,) for n in names], COMMIT_SCHEMA).write.mode("append").parquet(commits_path)
+    new = spread_join(lines, committed_files(spark, table_path), "file_name", "left_anti")
+    if max_files is not None:
+        names = new.select("file_name").distinct().orderBy("file_name").limit(max_files)
+        new = spread_join(new, names, "file_name", "left_semi")
+    load = str(uuid.uuid4())
+    landed = os.path.join(table_path, "lines", f"load={load}")
+    parse_edge_lines(new).select(
+        "line_id", "file_name", F.when(~F.col("is_good"), F.col("line")).alias("line"), "src", "dst", "is_good",
+    ).write.partitionBy("is_good").parquet(landed)
+    spark.read.schema("file_name string").parquet(landed).select("file_name").distinct().write.parquet(
+        os.path.join(table_path, "files", f"load={load}"))
+    _commit(spark, table_path, load)
     return landed_arcs(spark, table_path)
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_key").parquet(path))
-
-
-def quarantined_lines(spark, table_path: str) -> DataFrame:
-    """Bad lines of committed files: ``(line_id, file_name, line)``."""
-    bad = _read_or_empty(spark, os.path.join(table_path, "quarantine"), QUARANTINE_SCHEMA)
-    done = committed_files(spark, table_path)
-    return bad.join(done.distinct(), "file_name", "left_semi").select("line_id", "file_name", "line")
+def _commit(spark: SparkSession, table_path: str, load: str) -> None:
+    row = spark.createDataFrame([(load,)], SCHEMAS["commits"])
+    row.coalesce(1).write.mode("append").parquet(os.path.join(table_path, "commits"))
 
 
 # Reference SQL (DuckDB) over ``edge_lines``.

@@ -1,21 +1,26 @@
 """The change feed as a stream: the current friendship table and exact triangle figures.
 
-Layout under one folder ``root`` in shared storage (merge-on-read):
+Layout under one folder ``root`` in shared storage:
 
-- ``base``: the snapshot's canonical edges ``(u, v)``, written once.
-- ``decisions/batch=<id>``: per micro-batch, the deciding event of each pair it touched
-  ``(u, v, action, event_time, event_id)``.
+- ``current/batch=<id>``: the friendship table after that micro-batch: the deciding event
+  ``(u, v, action, event_time, event_id)`` of every pair. Snapshot edges are additions without
+  a time, so any event overrules them; removed pairs stay listed, for events that come late.
+  ``batch=-1`` is the snapshot.
+- ``decisions/batch=<id>``: the same columns for the pairs that one micro-batch touched.
 - ``quarantine/batch=<id>``: the batch's invalid events with the reason.
 - ``triangle_delta/batch=<id>`` and ``node_delta/batch=<id>``: the change in the triangle
   total and in per-node triangle counts the batch caused (``batch=-1`` holds the
   snapshot's own figures).
 - ``_checkpoint``: the stream's offsets and commits.
 
-A pair's state is its last decision by ``(event_time, event_id)`` across all batches, or
-the snapshot when it has none, so late, repeated and out-of-order events are resolved by
-their own time. Every output of batch ``n`` is written to its own ``batch=n`` folder in
-overwrite mode: when a batch is replayed after a failure it rewrites the same folder, so
-nothing is lost or counted twice, and the stream checkpoint ensures every event is seen.
+A new version of ``current`` takes in the decisions since the version before, every
+``FOLD_EVERY`` micro-batches and when a run ends. A pair's state is therefore found in the
+newest version and the few decisions after it. Older versions stay as history and may be
+removed by whoever owns the folder. Late, repeated and out-of-order events are resolved by
+their own ``(event_time, event_id)``. Every output of batch ``n`` is written to its own
+``batch=n`` folder in overwrite mode: when a batch is replayed after a failure it rewrites the
+same folder, so nothing is lost or counted twice, and the stream checkpoint ensures every event
+is seen.
 
 Triangle maintenance is incremental: a batch changes a set of pairs; triangles destroyed
 are those of the graph before the batch that hold a removed pair, triangles created those
@@ -36,9 +41,11 @@ from pyspark.sql import functions as F
 from trigon.operators.feed import FEED_CTES, _reason, clean_events, last_pair_actions
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import count_triangles, node_counts_of
-from trigon.session import cut_lineage
+from trigon.session import cut_lineage, matching_paths
 
 DECISION_SCHEMA = "u bigint, v bigint, action string, event_time timestamp_ntz, event_id bigint"
+#: Micro-batches between two versions of the current table.
+FOLD_EVERY = 50
 
 
 class FeedTables(NamedTuple):
@@ -46,10 +53,6 @@ class FeedTables(NamedTuple):
 
     root: str
 
-    @property
-    def base(self) -> str:
-        return os.path.join(self.root, "base")
-
     def part(self, table: str, batch: int | None = None) -> str:
         p = os.path.join(self.root, table)
         return p if batch is None else os.path.join(p, f"batch={batch}")
@@ -59,10 +62,10 @@ class FeedTables(NamedTuple):
         return os.path.join(self.root, "_checkpoint")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _written(spark: SparkSession, t: FeedTables, table: str) -> list[int]:
+    """Ids of the micro-batches whose part of ``table`` is complete."""
+    done = matching_paths(spark, os.path.join(t.part(table), "batch=*", "_SUCCESS"))
+    return [int(path.split("batch=")[-1].split("/")[0]) for path in done]
 
 
 def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -73,38 +76,34 @@ def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Da
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def _decisions(spark: SparkSession, t: FeedTables, upto: int) -> DataFrame:
-    """All recorded decisions of batches ``<= upto``."""
-    return spark.read.parquet(t.part("decisions")).where(F.col("batch") <= upto).drop("batch")
+def _pair_log(spark: SparkSession, t: FeedTables, upto: int) -> DataFrame:
+    """The newest version of the current table up to batch ``upto``, and all decisions since."""
+    version = max(b for b in _written(spark, t, "current") if b <= upto)
+    since = spark.read.parquet(t.part("decisions")).where((F.col("batch") > version) & (F.col("batch") <= upto))
+    return spark.read.parquet(t.part("current", version)).unionByName(since.drop("batch"))
 
 
 def pair_state(spark: SparkSession, t: FeedTables, pairs: DataFrame, upto: int) -> DataFrame:
     """``(u, v, alive)`` for the given canonical pairs after batches ``<= upto``."""
     keys = pairs.select("u", "v").distinct()
-    dec = _decisions(spark, t, upto).join(keys, ["u", "v"], "left_semi")
-    last = last_pair_actions(dec).select("u", "v", "action")
-    base = spark.read.parquet(t.base).join(keys, ["u", "v"], "left_semi").withColumn("in_base", F.lit(True))
-    j = keys.join(base, ["u", "v"], "left").join(last, ["u", "v"], "left")
-    alive = F.when(F.col("action").isNotNull(), F.col("action") == "add").otherwise(F.coalesce("in_base", F.lit(False)))
-    return j.select("u", "v", alive.alias("alive"))
+    last = last_pair_actions(_pair_log(spark, t, upto).join(keys, ["u", "v"], "left_semi"))
+    return keys.join(last, ["u", "v"], "left").select(
+        "u", "v", F.coalesce(F.col("action") == "add", F.lit(False)).alias("alive"))
 
 
-def _incident_pairs(spark: SparkSession, t: FeedTables, nodes: DataFrame, upto: int) -> DataFrame:
-    """Canonical pairs with an end in ``nodes`` that the snapshot or a decision names."""
-    n = nodes.select(F.col("node").alias("x")).distinct()
-    cand = spark.read.parquet(t.base).select("u", "v").unionByName(_decisions(spark, t, upto).select("u", "v"))
-    by_u = cand.join(n.withColumnRenamed("x", "u"), "u", "left_semi")
-    by_v = cand.join(n.withColumnRenamed("x", "v"), "v", "left_semi")
-    return by_u.unionByName(by_v).distinct()
+def fold(spark: SparkSession, t: FeedTables, upto: int) -> None:
+    """Write the version of the current table after batch ``upto``, unless it exists."""
+    if upto not in _written(spark, t, "current"):
+        _write(last_pair_actions(_pair_log(spark, t, upto)), t.part("current", upto))
 
 
 def _triangles_through(spark: SparkSession, t: FeedTables, changed: DataFrame, upto: int) -> DataFrame:
     """Sorted triples ``(a, b, c)`` of the graph after batches ``<= upto`` that contain a
     pair of ``changed`` (canonical ``(u, v)``, all alive in that graph), each once."""
     ends = changed.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    log = _pair_log(spark, t, upto)
     deg = (
-        spark.read.parquet(t.base)
-        .select(F.explode(F.array("u", "v")).alias("node"))
+        log.select(F.explode(F.array("u", "v")).alias("node"))
         .join(ends, "node", "left_semi")
         .groupBy("node").agg(F.count(F.lit(1)).alias("d"))
     )
@@ -114,9 +113,11 @@ def _triangles_through(spark: SparkSession, t: FeedTables, changed: DataFrame, u
     u_small = F.coalesce("du", F.lit(0)) <= F.coalesce("dv", F.lit(0))
     probe = c.select("u", "v", F.when(u_small, F.col("u")).otherwise(F.col("v")).alias("s"),
                      F.when(u_small, F.col("v")).otherwise(F.col("u")).alias("b"))
-    smalls = probe.select(F.col("s").alias("node"))
     probe = cut_lineage(probe)
-    near = cut_lineage(pair_state(spark, t, _incident_pairs(spark, t, smalls, upto), upto).where("alive"))
+    smalls = probe.select("s").distinct()
+    around = log.join(smalls.withColumnRenamed("s", "u"), "u", "left_semi").unionByName(
+        log.join(smalls.withColumnRenamed("s", "v"), "v", "left_semi"))
+    near = cut_lineage(last_pair_actions(around).where("action = 'add'").select("u", "v"))
     s_arcs = near.select(F.col("u").alias("s"), F.col("v").alias("w")).unionByName(
         near.select(F.col("v").alias("s"), F.col("u").alias("w")))
     cand = probe.join(s_arcs, "s").where((F.col("w") != F.col("u")) & (F.col("w") != F.col("v")))
@@ -145,26 +146,25 @@ def _write(df: DataFrame, path: str) -> None:
 
 def initialise(spark: SparkSession, snapshot_arcs: DataFrame, t: FeedTables, triangles: bool) -> None:
     """Write the snapshot tables once; a restarted stream finds them and goes on."""
-    if _exists(spark, os.path.join(t.base, "_SUCCESS")):
+    if -1 in _written(spark, t, "quarantine"):  # the last table written here
         return
-    empty = spark.createDataFrame([], DECISION_SCHEMA)
-    _write(empty, t.part("decisions", -1))
-    _write(spark.createDataFrame([], "event_id bigint, user_id bigint, friend_id bigint, action string, reason string"),
-           t.part("quarantine", -1))
-    base = simple_edges(snapshot_arcs)
+    _write(spark.createDataFrame([], DECISION_SCHEMA), t.part("decisions", -1))
+    _write(simple_edges(snapshot_arcs).select(
+        "u", "v", F.lit("add").alias("action"), F.lit(None).cast("timestamp_ntz").alias("event_time"),
+        F.lit(None).cast("long").alias("event_id")), t.part("current", -1))
     if triangles:
-        _write(base, t.base + "_staged")
-        staged = spark.read.parquet(t.base + "_staged")
-        _write(count_triangles(staged).select(F.col("triangles").alias("delta")), t.part("triangle_delta", -1))
-        _write(node_counts_of(staged).where("triangles > 0").select("node", F.col("triangles").alias("delta")),
+        edges = spark.read.parquet(t.part("current", -1)).select("u", "v")
+        _write(count_triangles(edges).select(F.col("triangles").alias("delta")), t.part("triangle_delta", -1))
+        _write(node_counts_of(edges).where("triangles > 0").select("node", F.col("triangles").alias("delta")),
                t.part("node_delta", -1))
-        _write(staged, t.base)
-    else:
-        _write(base, t.base)
+    _write(spark.createDataFrame([], "event_id bigint, user_id bigint, friend_id bigint, action string, reason string"),
+           t.part("quarantine", -1))
 
 
 def process_batch(spark: SparkSession, t: FeedTables, batch: DataFrame, batch_id: int, triangles: bool) -> None:
     """Apply one micro-batch of raw events: quarantine, decisions and triangle deltas."""
+    if batch_id % FOLD_EVERY == 0:
+        fold(spark, t, batch_id - 1)
     batch = batch.persist()
     try:
         bad = batch.dropDuplicates(["event_id"]).withColumn("reason", _reason()).where(F.col("reason").isNotNull())
@@ -194,9 +194,11 @@ def process_batch(spark: SparkSession, t: FeedTables, batch: DataFrame, batch_id
 
 
 def run_feed_stream(spark: SparkSession, snapshot_arcs: DataFrame, events: DataFrame, root: str,
-                    triangles: bool = False, timeout_s: float | None = None) -> FeedTables:
+                    triangles: bool = False) -> FeedTables:
     """Run the stream over everything available now (resuming from its checkpoint) and stop.
 
+    At the end the current friendship table takes in all that the run brought.
+
     ``events`` is a streaming DataFrame of raw change events. With ``triangles`` the exact
     triangle total and per-node counts are maintained as well.
     """
@@ -208,20 +210,15 @@ def run_feed_stream(spark: SparkSession, snapshot_arcs: DataFrame, events: DataF
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()
+    fold(spark, t, max(_written(spark, t, "decisions")))
     return t
 
 
 def current_friendships(spark: SparkSession, t: FeedTables) -> DataFrame:
-    """The current friendship table ``(u, v)``: snapshot merged with every decision."""
-    dec = spark.read.parquet(t.part("decisions")).drop("batch")
-    last = last_pair_actions(dec).select("u", "v", "action")
-    base = spark.read.parquet(t.base).withColumn("in_base", F.lit(True))
-    j = base.join(last, ["u", "v"], "full")
-    keep = F.when(F.col("action").isNotNull(), F.col("action") == "add").otherwise(F.col("in_base"))
-    return j.where(keep).select("u", "v")
+    """The current friendship table ``(u, v)`` as the last finished run left it."""
+    newest = max(_written(spark, t, "current"))
+    return spark.read.parquet(t.part("current", newest)).where("action = 'add'").select("u", "v")
 
 
 def quarantined_events(spark: SparkSession, t: FeedTables) -> DataFrame:
