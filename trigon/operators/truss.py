@@ -1,12 +1,14 @@
-"""k-truss decomposition by iterative peeling.
+"""k-truss and truss numbers from one list of triangles.
 
 The k-truss is the largest edge set in which every edge lies in at least k - 2 triangles of
-the set. The triangles are listed once (by the triangle engine) as ``(triangle, edge)``
-rows. Peeling removes every edge below the bound together with every triangle that holds
-one, and recounts support with one aggregate over the remaining rows; no round re-ranks the
-graph or lists triangles again. Rounds are checkpointed in the shared folder so that the
-plan does not grow with the number of rounds and a lost executor recomputes one round, not
-the whole history. The driver only tests whether a round removed anything.
+the set. For one k, edges with too few triangles are taken out and the others recounted until
+none is left to take.
+
+For the truss numbers, every edge starts with its number of triangles as its level
+and repeatedly takes the largest h such that h of its triangles have two other edges of level h
+or more. The level where nothing changes any more is the truss number less 2. All levels settle
+at the same time, so there is no loop over k. In both, each round's edges are written to the shared
+folder and the round before is removed, so a lost executor repeats one round only.
 """
 
 from __future__ import annotations
@@ -14,80 +16,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
+from trigon.operators.cores import h_index
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import triangles_of
-from trigon.session import cut_lineage
+from trigon.session import Scratch
+
+_SIDES = ("a", "b", "c")
 
 
 def _edge(a: str, b: str) -> F.Column:
     return F.struct(F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
 
 
-def _membership(edges: DataFrame) -> DataFrame:
-    """``(tri, edge)``: each triangle of canonical edges with its three edges, listed once."""
-    t = triangles_of(edges).select(F.struct("apex", "x", "y").alias("tri"), "apex", "x", "y")
-    return cut_lineage(t.select("tri", F.explode(F.array(
-        _edge("apex", "x"), _edge("apex", "y"), _edge("x", "y"))).alias("edge")))
-
+def _sides(edges: DataFrame) -> DataFrame:
+    """``(a, b, c)``: the three edges of each triangle."""
+    return triangles_of(edges).select(_edge("apex", "x").alias("a"), _edge("apex", "y").alias("b"), _edge("x", "y").alias("c"))
 
-def _support(edges: DataFrame, membership: DataFrame) -> DataFrame:
-    """``(edge, support)`` for the given edges: triangles of ``membership`` holding each."""
-    per = membership.groupBy("edge").agg(F.count(F.lit(1)).alias("support"))
-    return cut_lineage(edges.join(per, "edge", "left").select(
-        "edge", F.coalesce("support", F.lit(0)).cast("long").alias("support")))
 
+def _support(sides: DataFrame) -> DataFrame:
+    """``(edge, support)`` of every edge in a triangle."""
+    return sides.select(F.explode(F.array(*_SIDES)).alias("edge")).groupBy("edge").agg(F.count(F.lit(1)).alias("support"))
 
-def _peel(s: DataFrame, membership: DataFrame, bound: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Remove edges with support below ``bound`` and every triangle that holds one."""
-    low = s.where(F.col("support") < bound)
-    dead = membership.join(low.select("edge"), "edge", "left_semi").select("tri").distinct()
-    membership = cut_lineage(membership.join(dead, "tri", "left_anti"))
-    return low, _support(s.where(F.col("support") >= bound).select("edge"), membership), membership
 
+def _with_levels(sides: DataFrame, levels: DataFrame) -> DataFrame:
+    for side in _SIDES:
+        sides = spread_join(sides, levels.select(F.col("edge").alias(side), F.col("level").alias(f"{side}_level")), side)
+    return sides
 
-def _as_pairs(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(F.col("edge.u").alias("u"), F.col("edge.v").alias("v"), *cols)
 
-
-def truss_of(edges: DataFrame, k: int) -> DataFrame:
-    """``(u, v, support)`` of the k-truss of canonical edges, support counted inside it."""
-    membership = _membership(edges)
-    s = _support(edges.select(F.struct("u", "v").alias("edge")), membership)
-    while not s.where(F.col("support") < k - 2).isEmpty():
-        _, s, membership = _peel(s, membership, k - 2)
-    return _as_pairs(s, "support")
+def _settle(scratch: Scratch, sides: DataFrame) -> DataFrame:
+    """``(edge, level)`` of every edge in a triangle."""
+    levels = scratch.keep(_support(sides).select("edge", F.col("support").alias("level"), F.lit(True).alias("moved")))
+    while not levels.where("moved").isEmpty():
+        offers = _with_levels(sides, levels).select(F.inline(F.array(*[
+            F.struct(F.col(side).alias("edge"), F.least(*[f"{x}_level" for x in _SIDES if x != side]).alias("value"))
+            for side in _SIDES])))
+        after = scratch.keep(levels.join(h_index(offers, "edge"), "edge").select(
+            "edge", F.least("level", "reached").alias("level"), (F.col("reached") < F.col("level")).alias("moved")))
+        scratch.drop(levels)
+        levels = after
+    return levels.select("edge", "level")
 
 
 def k_truss(arcs: DataFrame, k: int = 4) -> DataFrame:
-    """Edges ``(u, v, support)`` of the k-truss of the simple graph behind ``arcs``."""
-    return truss_of(simple_edges(arcs), k)
+    """``(u, v, support)`` of the k-truss of the simple graph behind ``arcs``, support counted inside it."""
+    scratch = Scratch(arcs.sparkSession, "truss")
+    edges = scratch.keep(simple_edges(arcs))
+    sides = scratch.keep(_sides(edges))
+    inside = scratch.keep(_support(sides))
+    while not inside.where(F.col("support") < k - 2).isEmpty():
+        left, rest = sides, inside.where(F.col("support") >= k - 2)
+        for side in _SIDES:
+            left = spread_join(left, rest.select(F.col("edge").alias(side)), side, "left_semi")
+        after = scratch.keep(_support(left))
+        scratch.drop(inside)
+        inside = after
+    found = inside.select("edge.u", "edge.v", "support")
+    if k > 2:
+        return found
+    return edges.join(found, ["u", "v"], "left").select("u", "v", F.coalesce("support", F.lit(0)).alias("support"))
 
 
-def truss_numbers_of(edges: DataFrame) -> DataFrame:
-    """``(u, v, truss)``: the largest k >= 2 whose k-truss holds the edge.
+def truss_numbers(arcs: DataFrame) -> DataFrame:
+    """``(u, v, truss)`` for every edge of the simple graph behind ``arcs``, ``u < v`` by id.
 
-    Peeling runs level by level. When a level removes nothing, the next level that can
-    remove an edge is the minimum support plus 3, so the loop jumps there directly.
+    ``truss`` is the largest k >= 2 whose k-truss holds the edge.
     """
-    spark = edges.sparkSession
-    membership = _membership(edges)
-    s = _support(edges.select(F.struct("u", "v").alias("edge")), membership)
-    k = 3
-    parts: list[DataFrame] = []
-    while not s.isEmpty():
-        if s.where(F.col("support") < k - 2).isEmpty():
-            k = s.agg(F.min("support")).first()[0] + 3
-            continue
-        low, s, membership = _peel(s, membership, k - 2)
-        parts.append(_as_pairs(low, F.lit(k - 1).cast("int").alias("truss")))
-    if not parts:
-        return spark.createDataFrame([], "u bigint, v bigint, truss int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def truss_numbers(arcs: DataFrame) -> DataFrame:
-    """Truss number of every edge ``(u, v)``, ``u < v`` by id, of the simple graph behind ``arcs``."""
-    return truss_numbers_of(simple_edges(arcs))
+    scratch = Scratch(arcs.sparkSession, "truss")
+    edges = scratch.keep(simple_edges(arcs))
+    levels = _settle(scratch, scratch.keep(_sides(edges))).select("edge.u", "edge.v", "level")
+    return edges.join(levels, ["u", "v"], "left").select(
+        "u", "v", (F.coalesce("level", F.lit(0)) + 2).cast("int").alias("truss"))
