@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from trigon.operators import approx, graph, metrics, triangles
+from conftest import arcs_df
+from trigon.operators import approx, cliques, graph, metrics, triangles
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +47,14 @@ def test_triangle_estimate_holds_its_bound_on_a_small_graph(spark, data_dir):
     t = triangles.triangle_count(small).first()[0]
     near = sum(abs(approx.approx_triangle_count(small, p=0.4, seed=s).first()[0] - t) <= 0.1 * t for s in range(40))
     assert near >= 38
+
+
+def test_four_clique_estimate(spark):
+    rng = random.Random(6)
+    dense = arcs_df(spark, [p for p in itertools.combinations(range(60), 2) if rng.random() < 0.5])
+    exact = cliques.four_clique_count(dense).first()[0]
+    got = [approx.approx_four_clique_count(dense, hits=200, seed=s).first()[0] for s in range(5)]
+    assert all(abs(x - exact) <= 0.1 * exact for x in got) and len(set(got)) > 1
+    four = [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 5)]
+    assert approx.approx_four_clique_count(arcs_df(spark, four)).first()[0] == 1
+    assert approx.approx_four_clique_count(arcs_df(spark, four[1:])).first()[0] == 0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from conftest import arcs_df
-from trigon.operators import members, truss
+from trigon.operators import feed, members, truss
 from trigon.plans import export, jobs
 
 PAIRS = [(1, 2), (2, 3), (1, 3), (3, 4)]
@@ -45,3 +45,18 @@ def test_truss_support_counts_only_triangles_inside(spark):
     assert {tuple(r) for r in truss.k_truss(arcs, k=4).collect()} == {(u, v, 2) for u, v in four}
     every = {(r.u, r.v): r.support for r in truss.k_truss(arcs, k=2).collect()}
     assert len(every) == 9 and every[1, 2] == 3 and every[5, 6] == 0
+
+
+def test_graph_delta_brings_a_store_up_to_date_and_can_be_repeated(spark, tmp_path, data_dir):
+    table = f"{data_dir}/odd/{{}}.parquet".format
+    arcs, events = spark.read.parquet(table("friendships")), spark.read.parquet(table("friend_events"))
+    nodes = export.property_graph_delta_export(arcs, events, str(tmp_path / "delta"))
+    changes = {"nodes": (nodes, "node"), "relationships": (spark.read.parquet(f"{tmp_path}/delta/relationships"), ["src", "dst"])}
+    export.property_graph_export(arcs, str(tmp_path / "before"))
+    export.property_graph_export(feed.current_edges(arcs, events).toDF("src", "dst"), str(tmp_path / "after"))
+    for name, (delta, key) in changes.items():
+        before, after = (spark.read.parquet(f"{tmp_path}/{at}/{name}") for at in ("before", "after"))
+        once = export.apply_delta(before, delta, key)
+        want = sorted(map(tuple, after.collect()))
+        assert sorted(map(tuple, once.collect())) == want != sorted(map(tuple, before.collect()))
+        assert sorted(map(tuple, export.apply_delta(once, delta, key).collect())) == want

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from trigon.plans import on_tables
 from trigon.sources.edge_text import bad_edge_lines, good_arcs, read_edge_list
 
 GOOD = [("1\t2", (1, 2)), ("2\t1\textra", (2, 1)), ("+6\t-7", (6, -7)), (" 4\t5", (4, 5)),
@@ -40,3 +41,10 @@ def test_read_text_files(spark, tmp_path):
     arcs = read_edge_list(spark, str(tmp_path), on_error="fail")
     assert sorted(tuple(r) for r in arcs.collect()) == [(1, 2), (2, 3), (3, 1)]
     assert arcs.schema.simpleString() == "struct<src:bigint,dst:bigint>"
+
+
+def test_components_of_dump_lines_have_their_size(spark, tmp_path):
+    lines = ["5\t3", "3\t9\t1700000000", "7\t7", "20\t-4", "bad\t3", "8\t9", "# 1\t2"]  # made-up dump lines
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "edge_lines.parquet"))
+    got = {tuple(r) for r in on_tables.edge_file_components(spark, str(tmp_path)).collect()}
+    assert got == {(n, 3, 4) for n in (3, 5, 8, 9)} | {(n, -4, 2) for n in (-4, 20)}

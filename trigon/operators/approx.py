@@ -7,6 +7,8 @@
 - Transitivity samples *forward wedges* (connected triples centred on their lowest-ranked
   vertex), a fixed number of them with replacement, and checks which of them close; the
   triple total W is exact and cheap.
+- 4-cliques sample pairs of nodes that close a triangle over the same edge, and check which pairs
+  are friends. The sample grows until enough of them are, so the error holds for sparse graphs too.
 - Node counts use HyperLogLog and degree quantiles use Spark's approximate percentile, both
   merged map-side.
 
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 from trigon.functions.sampling import new_seed, uniform01
 from trigon.operators.graph import adjacency, degrees_of, oriented, simple_edges
-from trigon.operators.triangles import extend, frontier
+from trigon.operators.cliques import count_cliques
+from trigon.operators.triangles import closures_of, extend, frontier
+from trigon.session import Scratch
 
 
 def approx_node_count(arcs: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -115,3 +119,41 @@ def approx_transitivity(arcs: DataFrame, draws: int = 400_000, seed: int | None
         .otherwise(3.0 * F.coalesce(F.col("t"), F.lit(0.0)) / F.col("w"))
         .alias("transitivity_estimate")
     )
+
+
+def approx_four_clique_count(arcs: DataFrame, hits: int = 2_000, seed: int | None = None) -> DataFrame:
+    """Estimated number of 4-cliques of G, as one row ``cliques_estimate``; 0 when there is none.
+
+    Each 4-clique is one pair ``(x, y)`` of friends among the nodes that close a triangle over its
+    lowest-ranked edge ``(apex, mid)``. Pairs are drawn with replacement, in proportion to how
+    many each edge has. A sample with fewer than ``hits`` pairs of friends is replaced by one
+    eight times as large, which keeps the relative standard deviation near ``1 / sqrt(hits)``
+    whatever the share of friends. Once a sample would be as large as all pairs, they are counted.
+    """
+    seed = new_seed() if seed is None else seed
+    spark, e = arcs.sparkSession, simple_edges(arcs)
+    k = F.size("common").cast("long")
+    rows = Scratch(spark, "four-cliques").keep(closures_of(e).where(k >= 2).select(
+        "apex", "mid", "common", F.floor(k * (k - 1) / 2).alias("pairs")))
+    total = rows.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+    friends = e.select(F.struct("u", "v").alias("pair"))
+    draws = 20 * hits
+    while draws < total:
+        seed += 3
+        times = F.floor(F.col("pairs") * F.lit(draws / total) + uniform01(seed, "apex", "mid"))
+        drawn = rows.withColumn("times", times).where("times > 0").select(
+            F.explode(F.transform(F.sequence(F.lit(1).cast("long"), "times"), lambda i: _random_pair(seed, i))).alias("pair"))
+        found = drawn.join(friends, "pair", "left_semi").count()
+        if found >= hits:
+            return spark.range(1).select(F.lit(found * total / draws).alias("cliques_estimate"))
+        draws *= 8
+    return count_cliques(e, 4).select(F.col("cliques").cast("double").alias("cliques_estimate"))
+
+
+def _random_pair(seed: int, draw: F.Column) -> F.Column:
+    """Two different members of ``common`` as a canonical pair ``(u, v)``."""
+    size = F.size("common")
+    one = F.floor(uniform01(seed + 1, "apex", "mid", draw) * size).cast("int")
+    two = F.floor(uniform01(seed + 2, "apex", "mid", draw) * (size - 1)).cast("int")
+    x, y = F.get("common", one), F.get("common", two + (two >= one).cast("int"))
+    return F.struct(F.least(x, y).alias("u"), F.greatest(x, y).alias("v"))

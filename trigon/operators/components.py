@@ -42,6 +42,13 @@ def connected_components(edges: DataFrame, a: str = "u", b: str = "v") -> DataFr
         links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
 
 
+def component_sizes(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)`` for every node of canonical edges ``(u, v)``."""
+    members = Scratch(edges.sparkSession, "component-sizes").keep(connected_components(edges))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return spread_join(members, sizes, "component").select("node", "component", "size")
+
+
 def _state(links: DataFrame) -> tuple:
     """The number of links and two order-free sums over them, which stay the same once nothing moves."""
     mixed = F.xxhash64("low", "high")

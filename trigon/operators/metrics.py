@@ -1,4 +1,4 @@
-"""Graph metrics built on degrees and triangle counts: clustering, transitivity, hubs."""
+"""Graph metrics built on degrees and triangle counts: clustering, transitivity, hubs, outliers."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from trigon.operators.triangles import (
     edge_support_of,
     node_counts_of,
 )
+from trigon.session import Scratch
 
 
 def _clustering(d: F.Column, t: F.Column) -> F.Column:
@@ -89,6 +90,22 @@ def hub_triangle_share(arcs: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def triangle_outliers(arcs: DataFrame) -> DataFrame:
+    """How many triangles each node has for its degree: ``(node, degree, triangles, ratio)``.
+
+    What is usual follows from a least-squares line through ``ln(1 + triangles)`` over
+    ``ln(degree)`` of all nodes. A ratio far below 1 marks an account whose friends don't know each
+    other, one far above 1 an unusually closed circle.
+    """
+    e = simple_edges(arcs)
+    nodes = Scratch(arcs.sparkSession, "outliers").keep(degrees_of(e).join(node_counts_of(e), "node"))
+    x, y = F.log(F.col("degree").cast("double")), F.log1p("triangles")
+    slope = F.when(F.min("degree") < F.max("degree"), F.covar_pop(x, y) / F.var_pop(x)).otherwise(0.0)
+    line = nodes.agg(slope.alias("slope"), F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"))
+    usual = F.exp(F.col("mean_y") + F.col("slope") * (x - F.col("mean_x")))
+    return nodes.crossJoin(F.broadcast(line)).select("node", "degree", "triangles", ((1 + F.col("triangles")) / usual).alias("ratio"))
+
+
 # Reference SQL (DuckDB) over ``friendships``.
 _NODE_T = TRIANGLE_CTES + """,
 tv AS (SELECT apex AS node FROM t UNION ALL SELECT x FROM t UNION ALL SELECT y FROM t),
@@ -119,3 +136,9 @@ h AS (SELECT node, degree, triangles FROM nt ORDER BY degree DESC, node LIMIT 3)
 tot AS (SELECT count(*) AS total FROM t)
 SELECT (row_number() OVER (ORDER BY degree DESC, node))::INTEGER AS position, node, degree, triangles::BIGINT AS triangles,
        CASE WHEN total = 0 THEN 0.0 ELSE triangles / total END AS share FROM h, tot"""
+
+TRIANGLE_OUTLIERS_SQL = f"""WITH {_NODE_T},
+l AS (SELECT CASE WHEN min(degree) < max(degree) THEN regr_slope(ln(1 + triangles), ln(degree)) ELSE 0 END AS slope,
+             avg(ln(degree)) AS mean_x, avg(ln(1 + triangles)) AS mean_y FROM nt)
+SELECT node, degree, triangles::BIGINT AS triangles,
+       (1 + triangles) / exp(mean_y + slope * (ln(degree) - mean_x)) AS ratio FROM nt, l"""

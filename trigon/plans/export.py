@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.operators.feed import FEED_CTES, current_edges
 from trigon.operators.graph import GRAPH_CTES, both_directions, degrees_of, simple_edges
 from trigon.operators.triangles import TRIANGLE_CTES, apex_counts_of, closures_of, triangles_of
 
@@ -60,6 +61,32 @@ def property_graph_export(arcs: DataFrame, path: str, format: str = "parquet",
     return write_table(rel, os.path.join(path, "relationships"), format)
 
 
+def property_graph_delta_export(arcs: DataFrame, events: DataFrame, path: str, format: str = "parquet",
+                                rel_type: str = "FriendsWith") -> DataFrame:
+    """Write what brings a store that holds the snapshot up to date; return the node changes.
+
+    ``<path>/nodes`` has ``(node, change, degree)``: nodes to ``create``, to ``update`` with their
+    new degree, and to ``delete``. ``<path>/relationships`` has ``(src, dst, rel_type, change)`` to
+    ``create`` or ``delete``, in both directions. Changes state the outcome, not a difference, so
+    they can be applied again after a stop (see :func:`apply_delta`).
+    """
+    before, after = simple_edges(arcs), current_edges(arcs, events)
+    ends = [(after.join(before, ["u", "v"], "left_anti"), "create"), (before.join(after, ["u", "v"], "left_anti"), "delete")]
+    made, gone = (both_directions(e).select("*", F.lit(rel_type).alias("rel_type"), F.lit(c).alias("change")) for e, c in ends)
+    write_table(made.unionByName(gone), os.path.join(path, "relationships"), format)
+    old = degrees_of(before).withColumnRenamed("degree", "old")
+    change = F.when(F.col("old").isNull(), "create").when(F.col("degree").isNull(), "delete").when(
+        F.col("old") != F.col("degree"), "update")
+    nodes = degrees_of(after).join(old, "node", "full").select("node", change.alias("change"), "degree").where("change IS NOT NULL")
+    return write_table(nodes, os.path.join(path, "nodes"), format)
+
+
+def apply_delta(stored: DataFrame, changes: DataFrame, key: str | list[str]) -> DataFrame:
+    """A stored node or relationship table after its changes; applying them twice changes nothing."""
+    left = stored.join(changes, key, "left_anti")
+    return left.unionByName(changes.where("change != 'delete'").select(*stored.columns))
+
+
 def sampled_apexes(edges: DataFrame, n: int) -> DataFrame:
     """The ``n`` smallest apex ids having a triangle (a bounded top-n, merged per partition)."""
     return apex_counts_of(edges).select("apex").orderBy("apex").limit(n)
@@ -116,3 +143,10 @@ UNION ALL
 SELECT apex, apex, v, 'spoke', 'FriendsWith' FROM (SELECT apex, x AS v FROM st UNION SELECT apex, y FROM st)"""
 EXPORT_TRIANGLE_SUBGRAPHS_SQL = "WITH " + _SAMPLE.format(n=5) + _RIM_SPOKE
 SAMPLED_TRIANGLE_EXPORT_SQL = "WITH " + _SAMPLE.format(n=1) + _RIM_SPOKE
+
+PROPERTY_GRAPH_DELTA_EXPORT_SQL = f"""WITH {FEED_CTES},
+dg AS (SELECT node, count(*) AS degree FROM (SELECT u AS node FROM g UNION ALL SELECT v FROM g) GROUP BY node),
+dc AS (SELECT node, count(*) AS degree FROM (SELECT u AS node FROM c UNION ALL SELECT v FROM c) GROUP BY node)
+SELECT coalesce(dg.node, dc.node) AS node,
+       CASE WHEN dg.node IS NULL THEN 'create' WHEN dc.node IS NULL THEN 'delete' ELSE 'update' END AS change, dc.degree
+FROM dg FULL JOIN dc ON dc.node = dg.node WHERE dg.degree IS DISTINCT FROM dc.degree"""

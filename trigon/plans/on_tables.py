@@ -17,6 +17,7 @@ from trigon.operators import (
     cliques,
     closure,
     communities,
+    components,
     copurchase,
     cores,
     feed,
@@ -26,6 +27,7 @@ from trigon.operators import (
     quality,
     raw,
     replay,
+    retention,
     suggest,
     truss,
 )
@@ -92,6 +94,7 @@ def global_transitivity(spark, folder): return metrics.global_transitivity(_arcs
 def edge_overlap(spark, folder): return metrics.edge_overlap(_arcs(spark, folder))
 def top_apexes(spark, folder): return metrics.top_apexes(_arcs(spark, folder), k=10)
 def hub_triangle_share(spark, folder): return metrics.hub_triangle_share(_arcs(spark, folder), k=3)
+def triangle_outliers(spark, folder): return metrics.triangle_outliers(_arcs(spark, folder))
 
 
 def friend_of_friend_candidates(spark, folder):
@@ -113,6 +116,7 @@ def approx_node_count(spark, folder): return approx.approx_node_count(_arcs(spar
 def approx_degree_quantiles(spark, folder): return approx.approx_degree_quantiles(_arcs(spark, folder))
 def approx_triangle_count(spark, folder): return approx.approx_triangle_count(_arcs(spark, folder), p=0.4)
 def approx_transitivity(spark, folder): return approx.approx_transitivity(_arcs(spark, folder))
+def approx_four_clique_count(spark, folder): return approx.approx_four_clique_count(_arcs(spark, folder))
 def approx_local_triangle_counts(spark, folder):
     return approx.approx_local_triangle_counts(_arcs(spark, folder), p=0.1)
 
@@ -154,6 +158,10 @@ def edge_line_quarantine(spark, folder):
 def edge_file_triangle_count(spark, folder): return jobs.edge_file_triangle_count(_lines(spark, folder), report=True)
 
 
+def edge_file_components(spark, folder):
+    return components.component_sizes(graph.simple_edges(read_edge_list(spark, folder)))
+
+
 def edge_file_ingest(spark, folder):
     out = scratch_path(spark, "edge_file_ingest")
     return ingest.edge_file_ingest(_lines(spark, folder), os.path.join(out, "arcs"), os.path.join(out, "quarantine"))
@@ -176,6 +184,9 @@ def export_relationships(spark, folder):
     return export.export_relationships(_arcs(spark, folder), path=scratch_path(spark, "relationships"))
 def property_graph_export(spark, folder):
     return export.property_graph_export(_arcs(spark, folder), scratch_path(spark, "property_graph"))
+def property_graph_delta_export(spark, folder):
+    return export.property_graph_delta_export(_arcs(spark, folder), _events(spark, folder),
+                                              scratch_path(spark, "property_graph_delta"))
 def sample_apex_subgraphs(spark, folder): return export.sample_apex_subgraphs(_arcs(spark, folder), n=1)
 def export_triangle_subgraphs(spark, folder):
     return export.export_triangle_subgraphs(_arcs(spark, folder), n=5, path=scratch_path(spark, "triangle_subgraphs"))
@@ -193,6 +204,8 @@ def friendship_merge(spark, folder):
                                  quarantine_path=os.path.join(out, "quarantine"))
 def current_degrees(spark, folder): return feed.current_degrees(_arcs(spark, folder), _events(spark, folder))
 def friendship_diff(spark, folder): return feed.friendship_diff(_arcs(spark, folder), _events(spark, folder))
+def friendship_change_by_common_friends(spark, folder):
+    return retention.friendship_change_by_common_friends(_arcs(spark, folder), _events(spark, folder))
 def triangle_count_delta(spark, folder): return feed.triangle_count_delta(_arcs(spark, folder), _events(spark, folder))
 def member_friend_activity(spark, folder): return feed.member_friend_activity(_events(spark, folder))
 def late_event_report(spark, folder): return feed.late_event_report(_events(spark, folder))
