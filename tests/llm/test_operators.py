@@ -226,3 +226,10 @@ def test_empty_tables(spark):
 def test_features_do_not_cross_rows():
     row, _ = toxicity.features(pa.array(["a b c", None, "", "d"]))
     assert np.bincount(row, minlength=4).tolist() == [3 + 3 + 2 + 1, 0, 0, 2]
+
+
+def test_long_quotations_are_read_like_short_ones(spark):
+    said = "\n".join(f"line {i}" for i in range(30_000))
+    messages = [("a", 1, said), ("b", 2, "Top.\n" + "\n".join(f"> {x}" for x in said.split("\n")) + "\nBottom."), ("c", 3, ">" * 50_000)]
+    rows = quotations.link_quotations(spark.createDataFrame(messages, "message_id string, sent int, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.text) for r in rows} == {"a": (None, said), "b": ("a", "Top.\n\nBottom."), "c": (None, "")}

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from trigon.functions.joins import spread_join
 from trigon.session import Scratch
 
-_MARKS = r"^[ \t]*(>[ \t]*)+"
+# Classes instead of repeated groups: those take a stack frame for each repetition.
+_MARKS = r"^[ \t]*>[> \t]*"
+_BETWEEN_PARAGRAPHS = r"\n[ \t]*\n[ \t\n]*"
 
 
 def _lines(text: str) -> F.Column:
     """``(level, body)`` of each line; the level is the number of quotation marks before it."""
     def line(x: F.Column) -> F.Column:
-        marks = F.regexp_extract(x, _MARKS, 0)
+        marks = F.when(F.contains(x, F.lit(">")), F.regexp_extract(x, _MARKS, 0)).otherwise("")
         return F.struct(F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
                         F.substr(x, F.length(marks) + 1).alias("body"))
 
@@ -36,7 +38,7 @@ def _at_level(lines: F.Column, level: F.Column) -> F.Column:
 
 def _passages(text: F.Column) -> F.Column:
     """Hashes of the paragraphs of a text, regardless of line breaks, spacing and letter case."""
-    plain = F.transform(F.split(text, r"\n[ \t]*(\n[ \t]*)+"),
+    plain = F.transform(F.split(text, _BETWEEN_PARAGRAPHS),
                         lambda x: F.trim(F.regexp_replace(F.lower(x), r"\s+", " ")))
     return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x))
 
@@ -65,7 +67,7 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     quoted = F.flatten(F.transform(levels, lambda level: F.transform(
         _passages(_at_level(F.col("lines"), level)), lambda h: F.struct(level.alias("level"), h.alias("passage")))))
     parsed = scratch.keep(parsed.select(
-        "message_id", "sent", *names, F.regexp_replace(F.regexp_replace("own", r"^\s+|\s+$", ""), r"\n{3,}", "\n\n").alias("text"),
+        "message_id", "sent", *names, F.btrim(F.regexp_replace("own", r"\n{3,}", "\n\n"), F.lit(" \t\n\x0b\f\r")).alias("text"),
         F.array_distinct(_passages(F.col("own"))).alias("said"), F.array_distinct(quoted).alias("quoted")))
 
     known = parsed.where(F.col("message_id").isNotNull())
