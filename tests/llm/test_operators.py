@@ -182,6 +182,13 @@ def test_licences_by_ordered_sentences(spark):
     assert sorted(got) == [(1, "MIT"), (3, "CC-BY-4.0"), (3, "MIT")]
 
 
+def test_licences_after_long_runs_of_marks(spark):
+    runs = ["." * 300_000 + "x", "字字, " * 60_000, "\n \t" * 100_000]
+    texts = [f"{run}\nReleased under the MIT License.\n{run}" for run in runs]
+    got = [(r.doc_id, r.licence) for r in licences.find_licences(documents(spark, texts)).collect()]
+    assert sorted(got) == [(1, "MIT"), (2, "MIT"), (3, "MIT")]
+
+
 def test_conversations_follow_quotations(spark):
     messages = [
         ("a", 1, "Shall we meet?\n\nOn Monday."), ("b", 2, "> shall we  meet?\n\nYes."),

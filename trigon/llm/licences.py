@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trigon.llm.licence_texts import RULES, SENTENCES
 
 #: A sentence ends at these marks before white space or the text's end, or at an empty line.
-_END = re.compile(r"[.:;!?,]+(?=\s|$)|\n\s*\n")
+_END = re.compile(r"(?<![.:;!?,])[.:;!?,]++(?=\s|$)|\n\s*\n")
 _OTHER = re.compile(r"[^a-z0-9]+")
 
 
@@ -44,7 +44,7 @@ class SentenceRules:
         self._rules = sorted(((licence, tuple(names)) for licence, names in rules), key=lambda x: -len(x[1]))
         # Every known sentence has a line start or mark before it, then one of these words.
         firsts = sorted({re.escape(p.split(" ")[0]) for p in self._parts})
-        self._may_start = re.compile(rf"(?:^|[.:;!?,\n])[^a-z0-9]*(?:{'|'.join(firsts)})\b", re.IGNORECASE)
+        self._may_start = re.compile(rf"(?:^|[.:;!?,\n])[^a-z0-9.:;!?,\n]*+(?:{'|'.join(firsts)})\b", re.IGNORECASE)
 
     def recognise(self, text: str) -> list[tuple[str, int]]:
         """Known sentences of ``text`` and where each begins, as a count of the parts before it."""
