@@ -32,3 +32,13 @@ def test_model_beats_chance_on_held_out_pairs(spark, data_dir):
     scored = jobs.friendship_closure_model(spark, os.path.join(data_dir, "sf0.01")).cache()
     assert closure.held_out_auc(scored) > 0.7
     assert scored.where("held_out").count() > 0
+
+
+def test_all_friend_of_friend_pairs_are_scored_and_only_they_are_fitted_on(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    adj = adjacency(simple((r.src, r.dst) for r in spark.read.parquet(f"{folder}/friendships.parquet").collect()))
+    near = {(u, v) for friends in adj.values() if len(friends) <= 1000 for u in friends for v in friends if u < v and v not in adj[u]}
+    rows = {(r.u, r.v): r for r in jobs.friendship_closure_model(spark, folder).collect()}
+    assert near <= set(rows)
+    assert not any(r.held_out for pair, r in rows.items() if pair not in near)
+    assert 0.1 < sum(rows[pair].held_out for pair in near) / len(near) < 0.3

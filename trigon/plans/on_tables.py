@@ -236,8 +236,6 @@ def current_triangle_counts(spark, folder):
 
 
 def friendship_closure_model(spark, folder):
-    """Judges friend suggestions and the pairs that the feed names."""
+    """Judges all friend-of-friend pairs and the pairs that the feed names."""
     arcs, events = _arcs(spark, folder), _events(spark, folder)
-    suggested = suggest.friend_of_friend_candidates(arcs).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-    named = feed.friend_event_dedupe(events).select("u", "v")
-    return closure.friendship_closure_model(arcs, events, suggested.unionByName(named))
+    return closure.friendship_closure_model(arcs, events, feed.friend_event_dedupe(events).select("u", "v"))
