@@ -182,6 +182,29 @@ def test_licences_by_ordered_sentences(spark):
     assert sorted(got) == [(1, "MIT"), (3, "CC-BY-4.0"), (3, "MIT")]
 
 
+APACHE_NOTICE = """Copyright 2020 Somebody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+
+def test_apache_notice_as_published(spark):
+    texts = [APACHE_NOTICE, APACHE_NOTICE.replace("http:", "https:"), "# " + APACHE_NOTICE.replace("\n", "\n# "),
+             " ".join(APACHE_NOTICE.split())[24:]]
+    got = [(r.doc_id, r.licence) for r in licences.find_licences(documents(spark, texts)).collect()]
+    assert sorted(got) == [(i, "Apache-2.0") for i in (1, 2, 3, 4)]
+
+
 def test_licences_after_long_runs_of_marks(spark):
     runs = ["." * 300_000 + "x", "字字, " * 60_000, "\n \t" * 100_000]
     texts = [f"{run}\nReleased under the MIT License.\n{run}" for run in runs]

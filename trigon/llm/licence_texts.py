@@ -43,6 +43,7 @@ SENTENCES = {
     "apache-the-licence": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-compliance": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-copy-at": "You may obtain a copy of the License at",
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
     "gpl-redistribute": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -71,7 +72,9 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("Apache-2.0", ["apache-licensed"]),
+    ("Apache-2.0", ["apache-the-licence"]),
     ("Apache-2.0", ["apache-the-licence", "apache-compliance", "apache-copy"]),
+    ("Apache-2.0", ["apache-the-licence", "apache-compliance", "apache-copy-at"]),
     ("GPL-3.0-only", ["gpl3-work"]),
     ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-warranty"]),
     ("MPL-2.0", ["mpl-terms"]),
