@@ -205,6 +205,35 @@ def test_apache_notice_as_published(spark):
     assert sorted(got) == [(i, "Apache-2.0") for i in (1, 2, 3, 4)]
 
 
+def test_common_licences_and_wordings():
+    known = licences.SentenceRules(SENTENCES, licences.RULES)
+    fsf = "as published by\nthe Free Software Foundation"
+    bsd = ". ".join(SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    endorse = "may be used to endorse or promote products\nderived from this software without specific prior written permission."
+    expected = {
+        f"Tool is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License {fsf}; "
+        "either version 2 of the License, or\n(at your option) any later version.": "GPL-2.0-or-later",
+        f"you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 {fsf}.": "GPL-2.0-only",
+        f"This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        f"License {fsf}; either\nversion 2.1 of the License, or (at your option) any later version.": "LGPL-2.1-or-later",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        f"License {fsf}, either version 3 of the License, or (at your option) any later version.": "AGPL-3.0-or-later",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        f"License {fsf}, either version 3 of the License, or (at your option) any later version.": "GPL-3.0-or-later",
+        "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This program and the accompanying materials\nare made available under the terms of the Eclipse Public License v1.0\n"
+        "which accompanies this distribution": "EPL-1.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which "
+        "is available at https://www.eclipse.org/legal/epl-2.0.": "EPL-2.0",
+        SENTENCES["zlib-grant"] + ":": "Zlib", bsd + ".": "BSD-2-Clause",
+        f"{bsd}.\n3. Neither the name of Some Company, Inc. nor the names of its\ncontributors {endorse}": "BSD-3-Clause",
+        f"{bsd}.\n* The name of the author {endorse.replace('may', 'may not')}": "BSD-3-Clause",
+        "Licensed under the GNU General Public License, version 2, or later.": "GPL-2.0-or-later",
+        "Released under the GPLv3.": "GPL-3.0-only", "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1-only",
+    }
+    assert {text: [name for name, _, _ in known.licences(text)] for text in expected} == {k: [v] for k, v in expected.items()}
+
+
 def test_licences_after_long_runs_of_marks(spark):
     runs = ["." * 300_000 + "x", "字字, " * 60_000, "\n \t" * 100_000]
     texts = [f"{run}\nReleased under the MIT License.\n{run}" for run in runs]

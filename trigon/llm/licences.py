@@ -19,6 +19,9 @@ from trigon.llm.licence_texts import RULES, SENTENCES
 #: A sentence ends at these marks before white space or the text's end, or at an empty line.
 _END = re.compile(r"(?<![.:;!?,])[.:;!?,]++(?=\s|$)|\n\s*\n")
 _OTHER = re.compile(r"[^a-z0-9]+")
+_GAP = re.compile(r"<[^<>]*>")
+#: At most so many characters stand for a gap.
+_GAP_LENGTH = 200
 
 
 def normalised(sentence: str) -> str:
@@ -30,20 +33,26 @@ class SentenceRules:
     """Known sentences and the rules over them, ready to search texts.
 
     A sentence that itself holds sentence marks is known by its parts as well as a whole: texts
-    are cut at every mark, and a run of parts that spells a known sentence is recognised.
+    are cut at every mark, and a run of parts that spells a known sentence is recognised. A sentence
+    with a gap ``<...>`` is known by the words before and after it, whatever marks are between.
     """
 
-    def __init__(self, sentences: Mapping[str, str], rules: Sequence[tuple[str, Sequence[str]]]):
-        self._parts = {}
-        for name, sentence in sentences.items():
-            parts = tuple(p for p in map(normalised, _END.split(sentence)) if p)
-            self._parts.setdefault(parts[0], []).append((parts, name))
+    def __init__(self, sentences: Mapping[str, str | Sequence[str]], rules: Sequence[tuple[str, Sequence[str]]]):
+        self._parts, self._gapped = {}, {}
+        for name, wordings in sentences.items():
+            for sentence in [wordings] if isinstance(wordings, str) else wordings:
+                if _GAP.search(sentence):
+                    head, tail = map(normalised, _GAP.split(sentence, maxsplit=1))
+                    self._gapped.setdefault(head.split(" ")[0], []).append((head, tail, name))
+                    continue
+                parts = tuple(p for p in map(normalised, _END.split(sentence)) if p)
+                self._parts.setdefault(parts[0], []).append((parts, name))
         self._longest = max(map(len, self._parts), default=0)
         for known in self._parts.values():
             known.sort(key=lambda x: -len(x[0]))
         self._rules = sorted(((licence, tuple(names)) for licence, names in rules), key=lambda x: -len(x[1]))
         # Every known sentence has a line start or mark before it, then one of these words.
-        firsts = sorted({re.escape(p.split(" ")[0]) for p in self._parts})
+        firsts = sorted({re.escape(p.split(" ")[0]) for p in [*self._parts, *self._gapped]})
         self._may_start = re.compile(rf"(?:^|[.:;!?,\n])[^a-z0-9.:;!?,\n]*+(?:{'|'.join(firsts)})\b", re.IGNORECASE)
 
     def recognise(self, text: str) -> list[tuple[str, int]]:
@@ -72,6 +81,10 @@ class SentenceRules:
                         break
                 if stop is not None:
                     return name, stop - at
+        for head, tail, name in self._gapped.get(lines[at].split(" ", 1)[0], ()):
+            stop = _around_gap(lines, at, head, tail)
+            if stop is not None:
+                return name, stop - at
         return None, 1
 
     def licences(self, text: str) -> list[tuple[str, list[str], int]]:
@@ -90,6 +103,20 @@ class SentenceRules:
         return matches
 
 
+def _around_gap(lines: list[str], at: int, head: str, tail: str) -> int | None:
+    """The line after the one in which ``tail`` ends, if line ``at`` begins with ``head`` and ``tail`` follows soon."""
+    words, limit = "", len(head) + _GAP_LENGTH + len(tail)
+    for end in range(at, len(lines)):
+        words = f"{words} {lines[end][:limit + 1]}".lstrip()
+        if not words.startswith(head[:len(words)]):
+            return None
+        if f" {tail} " in f"{words} "[len(head):limit + 2]:
+            return end + 1
+        if len(words) > limit:
+            return None
+    return None
+
+
 def _joined(lines: list[str], left: list[int], at: int, longest: int) -> Iterator[tuple[int, str]]:
     """Line ``at``, then with the next one, and so on to the next mark, while no longer than ``longest``."""
     words = ""
@@ -100,14 +127,15 @@ def _joined(lines: list[str], left: list[int], at: int, longest: int) -> Iterato
         yield end, words
 
 
-def find_licences(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES,
+def find_licences(docs: DataFrame, sentences: Mapping[str, str | Sequence[str]] = SENTENCES,
                   rules: Sequence[tuple[str, Sequence[str]]] = RULES,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, licence, sentences, part)``: one row for each licence found in each document.
 
     ``sentences`` are the identifiers that matched the rule, and ``part`` counts the pieces of
     text before the first of them. Texts without a licence, null and empty ones among them, have
-    no row. Repeated rows and null ids are searched like any other; other columns are ignored.
+    no row; ``licence_texts`` says which licences are known. Repeated rows and null ids are
+    searched like any other; other columns are ignored.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = SentenceRules(sentences, rules)
