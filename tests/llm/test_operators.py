@@ -160,6 +160,22 @@ def test_shards_are_even_and_gapless(spark, odd):
     assert sharding.shard_by_size(odd, 8).count() == odd.count()
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    rng = random.Random(3)
+    texts = [t for i in range(3000) for t in [f"{i} " + "y" * rng.randint(0, 200)] * rng.choice([1, 1, 2, 5])]
+    texts += ["most frequent"] * 50_000 + ["one tenth"] * 18_000 + ["one hundredth"] * 1_400
+    rows = sharding.shard_by_size(documents(spark, texts), 8).collect()
+    homes, sizes = {}, [0] * 8
+    for r in rows:
+        homes.setdefault(texts[r.doc_id - 1], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert len(rows) == len(texts) and len(homes.pop("most frequent")) < 8
+    assert {len(shards) for shards in homes.values()} == {1}
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes) / 8
+    for s in range(8):
+        assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
+
+
 def test_url_verdicts(spark):
     expected = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"),
