@@ -271,6 +271,29 @@ def test_conversations_follow_quotations(spark):
     }
 
 
+def test_repeated_turns_are_answered_in_order(spark):
+    messages = [  # made up for the test
+        ("a", 1, "Tell me a story.\n\nThanks."), ("b", 2, "> Tell me a story.\n>\n> Thanks.\n\nOnce there was a king."),
+        ("c", 3, "> Once there was a king.\n\ncontinue"), ("d", 4, "> continue\n\nHe had a cat."),
+        ("e", 5, "> He had a cat.\n\ncontinue"), ("f", 6, "> continue\n\nThe end."), ("g", 7, "New topic.\n\nThanks."),
+        ("h", 8, "> Tell me a story.\n>\n> Thanks.\n\nAnother one."), ("i", 9, "> continue\n\ncontinue"),
+    ]
+    for partitions in (1, 9):
+        table = spark.createDataFrame(messages, "message_id string, sent int, text string").repartition(partitions)
+        got = {r.message_id: r.reply_to for r in quotations.link_quotations(table).collect()}
+        assert got == {"a": None, "b": "a", "c": "b", "d": "c", "e": "d", "f": "e", "g": None, "h": "a", "i": "e"}
+
+
+def test_quotations_are_linked_across_blocks(spark):
+    messages = [(i, i, f"> turn {i % 7}\n\nturn {(i + 1) % 7}") for i in range(400)]  # made up for the test
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, sent int, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.message_id: r.reply_to for r in rows} == {i: i - 1 if i else None for i in range(400)}
+
+
 def test_permutation_index_finds_the_nearest(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16))

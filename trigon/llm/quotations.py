@@ -2,7 +2,7 @@
 
 Quoted lines begin with one ``>`` for each level of quotation. The passages of every level are
 normalised and hashed, and so is what each message says itself. Equal hashes link a quotation to
-the message that first said it. The links order the messages into conversations, and the quoted
+the last message before it that said the same. The links order the messages into conversations, and the quoted
 lines can go.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigon.functions.joins import spread_join
@@ -43,14 +43,27 @@ def _passages(text: F.Column) -> F.Column:
     return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
+def _said_at(text: F.Column, level: F.Column) -> F.Column:
+    """``(level, whole, passage)`` for each paragraph of a text, and for all of them as one passage."""
+    def row(whole: bool, passage: F.Column) -> F.Column:
+        return F.struct(level.alias("level"), F.lit(whole).alias("whole"), passage.alias("passage"))
+
+    some = F.filter(F.array(_passages(text)), lambda x: F.size(x) > 0)
+    return F.flatten(F.transform(some, lambda x: F.concat(
+        F.transform(x, lambda h: row(False, h)), F.array(row(True, F.xxhash64(x))))))
+
+
 def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent", text: str = "text",
                     within: Sequence[str] = ()) -> DataFrame:
     """``(message_id, conversation_id, reply_to, depth, sent, text)`` for every message.
 
     A message replies to the latest message that it quotes at its outermost recognised level.
-    A quotation belongs to the earliest earlier message, in order of ``sent`` and id, that has
-    the same paragraph among its own words; with columns ``within`` (a mailbox or a list), only
-    messages that agree in them are linked. ``conversation_id`` is the id of the message at the
+    A quotation belongs to the latest earlier message, in order of ``sent`` and id, that has
+    the same paragraph among its own words, so turns that are said again and again keep their
+    order. If an earlier message consists of just the paragraphs quoted at that level, it comes
+    before those that share only some. With columns ``within`` (a mailbox or a list), only
+    messages that agree in them are linked. Without them, a short turn such as "ok" that another
+    conversation repeats in between is taken for the one quoted. ``conversation_id`` is the id of the message at the
     root, and ``depth`` the number of replies up to it. Ordered by depth and ``sent``, every
     message comes after the one it answers. ``text`` has the quoted lines taken out.
 
@@ -64,28 +77,42 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     parsed = messages.select(F.col(message_id).alias("message_id"), F.col(sent).alias("sent"), *scope,
                              _lines(text).alias("lines")).withColumn("own", _at_level(F.col("lines"), F.lit(0)))
     levels = F.filter(F.array_distinct(F.transform("lines", lambda x: x["level"])), lambda x: x > 0)
-    quoted = F.flatten(F.transform(levels, lambda level: F.transform(
-        _passages(_at_level(F.col("lines"), level)), lambda h: F.struct(level.alias("level"), h.alias("passage")))))
+    quoted = F.flatten(F.transform(levels, lambda level: _said_at(_at_level(F.col("lines"), level), level)))
     parsed = scratch.keep(parsed.select(
         "message_id", "sent", *names, F.btrim(F.regexp_replace("own", r"\n{3,}", "\n\n"), F.lit(" \t\n\x0b\f\r")).alias("text"),
-        F.array_distinct(_passages(F.col("own"))).alias("said"), F.array_distinct(quoted).alias("quoted")))
+        F.array_distinct(F.concat(_said_at(F.col("own"), F.lit(0)), quoted)).alias("passages")))
 
     known = parsed.where(F.col("message_id").isNotNull())
     first = known.groupBy("message_id").agg(F.min("sent").alias("first_sent"))
     known = spread_join(known, first, "message_id").withColumn("place", F.struct("first_sent", "message_id"))
-    said = known.select(*names, "place", F.explode("said").alias("passage")).groupBy(*names, "passage").agg(
-        F.min("place").alias("original"))
-    asked = known.select(*names, "place", F.inline("quoted"))
-    links = (spread_join(asked, said, [*names, "passage"]).where(F.col("original") < F.col("place"))
-             .groupBy(F.col("place.message_id").alias("message_id"))
-             .agg(F.max(F.struct(-F.col("level"), "original")).alias("best"))
-             .select("message_id", F.col("best.original.message_id").alias("reply_to")))
+    links = _latest_sayers(scratch, known, [*names, "whole", "passage"]).groupBy(
+        F.col("place.message_id").alias("message_id")).agg(F.max(F.struct(-F.col("level"), "whole", "original")).alias("best")).select(
+        "message_id", F.col("best.original.message_id").alias("reply_to"))
     threads = _roots(scratch, scratch.keep(links))
     return spread_join(parsed, threads, "message_id", "left").select(
         "message_id", F.coalesce("root", "message_id").alias("conversation_id"), "reply_to",
         F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "text")
 
 
+def _latest_sayers(scratch: Scratch, known: DataFrame, passage: list[str]) -> DataFrame:
+    """Quoted passages with their ``level``, ``place`` and ``original``, the last place before it that said the passage.
+
+    Messages are cut into blocks in order of place. The last sayer is looked for in the same block, then
+    among the last ones of earlier blocks, so no task has to read all uses of a frequent passage.
+    """
+    uses = scratch.keep(known.repartitionByRange("place").select(
+        *[c for c in passage if c in known.columns], "place", F.spark_partition_id().alias("block"), F.inline("passages")))
+    own = F.when(F.col("level") == 0, F.col("place"))
+    # What a message quotes comes before what it says, so that no message is its own original.
+    before = Window.partitionBy(*passage, "block").orderBy("place", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
+    quoted = uses.withColumn("near", F.max(own).over(before)).where("level > 0")
+    blocks = Window.partitionBy(*passage).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = uses.groupBy(*passage, "block").agg(F.max(own).alias("last")).select(
+        *passage, "block", F.max("last").over(blocks).alias("far"))
+    return spread_join(quoted, earlier, [*passage, "block"]).select(
+        "level", "whole", "place", F.coalesce("near", "far").alias("original")).where("original is not null")
+
+
 def _roots(scratch: Scratch, links: DataFrame) -> DataFrame:
     """``(message_id, reply_to, root, depth)``.
 
