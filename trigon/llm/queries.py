@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.llm import (byte_bpe, exact_dedup, licences, packing, permutation_index, sharding, simhash, toxicity,
+from trigon.llm import (byte_bpe, exact_dedup, filter_audit, licences, packing, permutation_index, sharding, simhash, toxicity,
                         url_filter)
 
 #: Words in a shingle and the most differing bits of two near duplicates.
@@ -91,3 +91,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's tokens go in training sequences of 1,024 to 8,192 tokens."""
     return packing.pack_documents(_table(spark, sf_dir, "documents"), packing.token_count("text", vocabulary()))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five document filters removes from each source, in every order of the filters."""
+    failures = filter_audit.document_failures(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return filter_audit.removals_by_order(failures, filter_audit.FILTERS, marks=["good", "toxic"])
