@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.llm import (byte_bpe, exact_dedup, filter_audit, licences, packing, permutation_index, sharding, simhash, toxicity,
-                        url_filter)
+from trigon.llm import (byte_bpe, exact_dedup, filter_audit, licences, line_quality, packing, permutation_index, sharding,
+                        simhash, toxicity, url_filter)
 
 #: Words in a shingle and the most differing bits of two near duplicates.
 SHINGLE, MAX_DISTANCE = 3, 3
 #: Documents with at least this score count as toxic.
 TOXIC_FROM = 0.3
+#: Documents with at least this score count as good.
+GOOD_FROM = 0.3
 #: Sites and paths that crawls leave out or keep.
 LISTED = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -97,3 +99,15 @@ def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of five document filters removes from each source, in every order of the filters."""
     failures = filter_audit.document_failures(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
     return filter_audit.removals_by_order(failures, filter_audit.FILTERS, marks=["good", "toxic"])
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by its lines, and the verdict.
+
+    A fifth of all documents is held out: their labels are kept from fitting.
+    """
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    kept_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = line_quality.fit(docs, labels.where(~kept_out))
+    return docs.select("doc_id", kept_out.alias("held_out"), line_quality.score(model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD_FROM).cast("int"))
