@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from hashlib import sha256
@@ -31,15 +32,32 @@ from trigon.llm.pieces import cut, small_slices, text_bytes
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern means it, at least 1,000 characters of it: the pattern itself runs
+#: out of stack on very long runs, so they are cut out first.
+_LONG_SPACE = re.compile("(?<![{0}])[{0}]{{1000,}}".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 #: Bytes of text in a block; a longer text makes a block of its own.
 BLOCK_BYTES = 12_000_000
 
 
-@functools.lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@functools.lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content: lines of a base64 token and its id."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+
+def token_ids(text: str, ranks: bytes) -> list[int]:
+    """The token ids of a text of any length, however long its runs of white space are.
+
+    Of white space before a word, the pattern leaves the last character to what follows.
+    """
+    tokenizer, start, ids = encoding(ranks), 0, []
+    for run in _LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[start:run.start()])
+        ids += encoding(ranks, r"[\s\S]+").encode_ordinary(text[run.start():stop])
+        start = stop
+    return ids + tokenizer.encode_ordinary(text[start:])
 
 
 def read_ranks(path: str) -> bytes:
@@ -154,13 +172,13 @@ def _encode(docs: DataFrame, ranks: bytes, doc_id: str, text: str,
                 yield _rows(block.name, int(share), _pack({"word": words.cast(pa.binary())}))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = encoding(ranks), {}
+        known = {}
         for batch in batches:
             for name, share, data in zip(batch["block"], batch["share"], batch["data"]):
                 found = []
                 for word in _unpack(data)["word"].to_pylist():
                     if (ids := known.get(word)) is None:
-                        ids = known[word] = tuple(tokenizer.encode_ordinary(word.decode()))
+                        ids = known[word] = tuple(token_ids(word.decode(), ranks))
                     found.append(ids)
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 flat = np.fromiter(itertools.chain.from_iterable(found), np.int32, int(ends[-1]))

@@ -61,8 +61,10 @@ def removals_by_order(failures: DataFrame, filters: str, part: str = "part", mas
     orders = spark.createDataFrame(
         [(rank, step, filters.index(letter), "".join(order)) for rank, order in enumerate(permutations(filters))
          for step, letter in enumerate(order, 1)], "rank int, step int, filter int, filter_order string")
-    nothing = counted.select("part").distinct().join(F.broadcast(orders.select("step", "rank"))).select(
-        "part", "step", "rank", *[F.lit(0).cast("long").alias(s) for s in sums])
+    each_step = counted.select("part").distinct().select("part", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("step"))
+    nothing = each_step.select(
+        "part", "step", F.explode(F.sequence(F.lit(0), F.lit(factorial(n) - 1))).alias("rank"),
+        *[F.lit(0).cast("long").alias(s) for s in sums])
     along = Window.partitionBy("part", "step").orderBy("rank")
     steps = ends.unionByName(nothing).groupBy("part", "step", "rank").agg(*[F.sum(s).alias(s) for s in sums]).select(
         "part", "step", "rank", *[F.sum(s).over(along).alias(s) for s in sums])

@@ -3,8 +3,8 @@
 Covered by their own texts or notices: MIT, ISC, BSD (2, 3 and 4 clauses), Apache 2.0, GPL 2 and 3,
 LGPL 2, 2.1 and 3, AGPL 3, MPL 2.0, EPL 1.0 and 2.0, CC0, zlib, BSL 1.0 and the Unlicense. These, and the
 Creative Commons licences 3.0 and 4.0, are also known by statements such as "Licensed under the
-MIT License" and by SPDX lines. Other licences are not found, and neither are SPDX expressions
-that combine several, nor the full text of a GNU licence without the notice at its end.
+MIT License" and by SPDX lines, also those that combine several. Other licences are not found,
+and neither is the full text of a GNU licence without the notice at its end.
 """
 
 from __future__ import annotations

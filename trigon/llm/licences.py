@@ -7,7 +7,9 @@ rules are searched. All of it happens where the text is read, without a shuffle.
 
 from __future__ import annotations
 
+import itertools
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -20,8 +22,9 @@ from trigon.llm.licence_texts import RULES, SENTENCES
 _END = re.compile(r"(?<![.:;!?,])[.:;!?,]++(?=\s|$)|\n\s*\n")
 _OTHER = re.compile(r"[^a-z0-9]+")
 _GAP = re.compile(r"<[^<>]*>")
-#: At most so many characters stand for a gap.
-_GAP_LENGTH = 200
+#: An SPDX line that combines licences, and what stands between them. What follows WITH is an exception.
+_SPDX = re.compile(r"(SPDX-License-Identifier:[ \t]*)([^\n]*)")
+_COMBINED = re.compile(r"\s+(?:AND|OR)\s+|[()]|\s+WITH\s+[\w.-]+")
 
 
 def normalised(sentence: str) -> str:
@@ -34,16 +37,17 @@ class SentenceRules:
 
     A sentence that itself holds sentence marks is known by its parts as well as a whole: texts
     are cut at every mark, and a run of parts that spells a known sentence is recognised. A sentence
-    with a gap ``<...>`` is known by the words before and after it, whatever marks are between.
+    with a gap ``<...>`` is known by the words before and after it, however much is between, but
+    not another known sentence.
     """
 
     def __init__(self, sentences: Mapping[str, str | Sequence[str]], rules: Sequence[tuple[str, Sequence[str]]]):
-        self._parts, self._gapped = {}, {}
+        self._parts, self._gapped = {}, []
         for name, wordings in sentences.items():
             for sentence in [wordings] if isinstance(wordings, str) else wordings:
                 if _GAP.search(sentence):
                     head, tail = map(normalised, _GAP.split(sentence, maxsplit=1))
-                    self._gapped.setdefault(head.split(" ")[0], []).append((head, tail, name))
+                    self._gapped.append((head, tail, name))
                     continue
                 parts = tuple(p for p in map(normalised, _END.split(sentence)) if p)
                 self._parts.setdefault(parts[0], []).append((parts, name))
@@ -52,19 +56,25 @@ class SentenceRules:
             known.sort(key=lambda x: -len(x[0]))
         self._rules = sorted(((licence, tuple(names)) for licence, names in rules), key=lambda x: -len(x[1]))
         # Every known sentence has a line start or mark before it, then one of these words.
-        firsts = sorted({re.escape(p.split(" ")[0]) for p in [*self._parts, *self._gapped]})
+        firsts = sorted({re.escape(p.split(" ")[0]) for p in [*self._parts, *(head for head, _, _ in self._gapped)]})
         self._may_start = re.compile(rf"(?:^|[.:;!?,\n])[^a-z0-9.:;!?,\n]*+(?:{'|'.join(firsts)})\b", re.IGNORECASE)
 
     def recognise(self, text: str) -> list[tuple[str, int]]:
         """Known sentences of ``text`` and where each begins, as a count of the parts before it."""
         if not self._may_start.search(text):
             return []
+        if "SPDX-License-Identifier" in text:
+            text = _SPDX.sub(_one_by_one, text)
         parts = [[p for p in map(normalised, piece.split("\n")) if p] for piece in _END.split(text)]
         flat = [line for lines in parts for line in lines]
         left = [i for lines in parts for i in range(len(lines), 0, -1)]  # lines up to the next mark
-        found, at = [], 0
+        found, at, gapped = [], 0, self._around_gaps(flat)
         while at < len(flat):
             name, used = self._known_at(flat, left, at)
+            if not name and at in gapped:
+                stop, wanted = gapped[at]
+                if not any(self._known_at(flat, left, line)[0] for line in range(at + 1, stop)):
+                    name, used = wanted, stop - at
             if name:
                 found.append((name, at))
             at += used
@@ -81,12 +91,28 @@ class SentenceRules:
                         break
                 if stop is not None:
                     return name, stop - at
-        for head, tail, name in self._gapped.get(lines[at].split(" ", 1)[0], ()):
-            stop = _around_gap(lines, at, head, tail)
-            if stop is not None:
-                return name, stop - at
         return None, 1
 
+    def _around_gaps(self, lines: list[str]) -> dict[int, tuple[int, str]]:
+        """Sentences with a gap, by the line in which they begin: the line after their end, and their name.
+
+        The words after a gap belong to the nearest words before one, so each stretch of the text
+        is searched once for each sentence.
+        """
+        text, found = f" {' '.join(lines)} ", {}
+        starts = list(itertools.accumulate((len(line) + 1 for line in lines), initial=0))
+        for head, tail, name in self._gapped:
+            after, end = 0, text.find(f" {tail} ")
+            while end >= 0:
+                begin = text.rfind(f" {head} ", after, end + 1)
+                while begin >= 0 and starts[line := bisect_right(starts, begin) - 1] != begin:
+                    begin = text.rfind(f" {head} ", after, begin + len(head) + 1)
+                after = end + len(tail) + 1
+                if begin >= 0:
+                    found.setdefault(line, (bisect_left(starts, after), name))
+                end = text.find(f" {tail} ", after)
+        return found
+
     def licences(self, text: str) -> list[tuple[str, list[str], int]]:
         """Licences of ``text``: name, matched sentences, and where the first of them begins.
 
@@ -103,18 +129,9 @@ class SentenceRules:
         return matches
 
 
-def _around_gap(lines: list[str], at: int, head: str, tail: str) -> int | None:
-    """The line after the one in which ``tail`` ends, if line ``at`` begins with ``head`` and ``tail`` follows soon."""
-    words, limit = "", len(head) + _GAP_LENGTH + len(tail)
-    for end in range(at, len(lines)):
-        words = f"{words} {lines[end][:limit + 1]}".lstrip()
-        if not words.startswith(head[:len(words)]):
-            return None
-        if f" {tail} " in f"{words} "[len(head):limit + 2]:
-            return end + 1
-        if len(words) > limit:
-            return None
-    return None
+def _one_by_one(line: re.Match) -> str:
+    """An SPDX line for each licence of an expression."""
+    return "\n".join(line[1] + licence for licence in _COMBINED.split(line[2]) if licence.strip())
 
 
 def _joined(lines: list[str], left: list[int], at: int, longest: int) -> Iterator[tuple[int, str]]:

@@ -1,8 +1,9 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Best-fit decreasing over all permitted lengths at once: an item goes into the open bin that it
-fills best; if none has room, the bin size with the least cost per token opens. At the end every
-bin is cut down to the smallest permitted length that holds its contents.
+fills best. If none has room, a new bin opens. Its size is the one with the least cost for each
+token that it will hold, counting the items still to be placed that would fit beside this one. At
+the end every bin is cut down to the smallest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigon.llm.byte_bpe import encoding
+from trigon.llm.byte_bpe import token_ids
 from trigon.session import Scratch
 
 
@@ -24,28 +25,45 @@ def token_count(text: str, ranks: bytes) -> F.Column:
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        tokenizer = encoding(ranks)
-        return pa.array([len(tokenizer.encode_ordinary(x.as_py() or "")) for x in texts], pa.int64())
+        return pa.array([len(token_ids(x.as_py() or "", ranks)) for x in texts], pa.int64())
 
     return of(F.col(text))
 
 
+def training_cost(size: int, width: int = 2048) -> float:
+    """Relative cost of training on a sequence of ``size`` tokens.
+
+    The layers cost the same for every token; attention adds to that in proportion to the
+    sequence's length, by one part in six times the model's ``width``.
+    """
+    return size * (1 + size / (6 * width))
+
+
 def best_fit(lengths: Sequence[int], sizes: Sequence[int], costs: Sequence[float]) -> list[tuple[int, int, int]]:
     """Place items of ``lengths``, longest first: ``(bin, offset, bin size)`` for each.
 
     ``sizes`` are the permitted bin sizes and ``costs`` what a bin of each costs. An item must
     fit the largest size. Ties go to the oldest bin with that much room, and to the larger size.
     """
-    by_cost = sorted(zip(sizes, costs), key=lambda x: (x[1] / x[0], -x[0]))
+    falling = [-length for length in lengths]
+
+    def held(item: int, size: int) -> int:
+        """Tokens in a bin opened for ``item`` after the longest later items that still fit."""
+        used, at = lengths[item], item + 1
+        while (at := bisect_left(falling, used - size, at)) < len(lengths):
+            used += lengths[at]
+            at += 1
+        return used
+
     room: list[tuple[int, int]] = []  # (room left, bin), in order
-    opened, used, places = [], [], []
-    for length in lengths:
+    used, places = [], []
+    for item, length in enumerate(lengths):
         at = bisect_left(room, (length, -1))
         if at < len(room):
             left, number = room.pop(at)
         else:
-            left, number = next(size for size, _ in by_cost if size >= length), len(opened)
-            opened.append(left)
+            left = -min((cost / held(item, size), -size) for size, cost in zip(sizes, costs) if size >= length)[1]
+            number = len(used)
             used.append(0)
         places.append((number, used[number]))
         used[number] += length
@@ -63,14 +81,14 @@ def pack_documents(docs: DataFrame, length: F.Column, sizes: Sequence[int] = (10
     ``length`` is a column expression for a document's number of tokens. One row stands for the
     tokens from ``start`` on that lie at ``position`` of bin ``bin_id``. A document longer than
     the largest size fills whole bins of that size first, and its rest is packed like any other.
-    A bin costs its size if ``costs`` are not given. Documents without tokens (null or empty
+    A bin of each size costs its ``training_cost`` if ``costs`` are not given. Documents without tokens (null or empty
     text) have one row of length 0 and no bin. Repeated rows are packed each for itself.
 
     The rests are packed in random groups of about ``group_items``, so that a task's work is
     bounded; a group leaves at most a few bins half empty. Other columns are ignored.
     """
     sizes = sorted(sizes)
-    prices = list(costs or sizes)
+    prices = list(costs or map(training_cost, sizes))
     largest = sizes[-1]
     items = Scratch(docs.sparkSession, "packing").keep(docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(length, F.lit(0)).cast("long").alias("tokens"),
