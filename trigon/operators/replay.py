@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigon.functions.ids import utc_day
+from trigon.functions.joins import spread_join
 from trigon.operators.feed import friend_event_dedupe
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import count_triangles
@@ -68,7 +69,7 @@ def event_triangle_changes(edges: DataFrame, valid: DataFrame) -> DataFrame:
     eff = ch.where(F.col("before") != F.col("after"))
     lu = load.select(F.col("u"), F.col("n").alias("nu"))
     lv = load.select(F.col("u").alias("v"), F.col("n").alias("nv"))
-    eff = eff.join(lu, "u", "left").join(lv, "v", "left")
+    eff = spread_join(spread_join(eff, lu, "u", "left"), lv, "v", "left")
     u_small = F.coalesce("nu", F.lit(0)) <= F.coalesce("nv", F.lit(0))
     probe = eff.select(
         "key", "after",
@@ -76,7 +77,7 @@ def event_triangle_changes(edges: DataFrame, valid: DataFrame) -> DataFrame:
         F.when(u_small, F.col("v")).otherwise(F.col("u")).alias("b"),
     )
     side_a = both.select(F.col("u").alias("a"), F.col("v").alias("w"), F.col("start").alias("s1"), F.col("stop").alias("e1"))
-    near = probe.join(side_a, "a").where(_covers("s1", "e1", "key")).select("key", "after", "b", "w")
+    near = spread_join(probe, side_a, "a").where(_covers("s1", "e1", "key")).select("key", "after", "b", "w")
     side_b = both.select(F.col("u").alias("b"), F.col("v").alias("w"), F.col("start").alias("s2"), F.col("stop").alias("e2"))
     closed = near.join(side_b, ["b", "w"]).where(_covers("s2", "e2", "key"))
     per = closed.groupBy("key").agg(

@@ -22,19 +22,23 @@ from trigon.operators import (
     cores,
     feed,
     graph,
+    influence,
+    maximal,
     members,
     metrics,
+    new_circles,
     quality,
     raw,
     replay,
     retention,
     suggest,
     truss,
+    twins,
 )
 from trigon.operators import triangles as tri
 from trigon.plans import export, ingest, jobs
 from trigon.session import scratch_path
-from trigon.streaming import daily, feed_stream
+from trigon.streaming import daily, feed_stream, triangle_days
 from trigon.sources.edge_text import bad_edge_lines, good_arcs
 from trigon.sources.tables import read_table
 
@@ -97,6 +101,10 @@ def hub_triangle_share(spark, folder): return metrics.hub_triangle_share(_arcs(s
 def triangle_outliers(spark, folder): return metrics.triangle_outliers(_arcs(spark, folder))
 
 
+def member_influence(spark, folder): return influence.member_influence(_arcs(spark, folder))
+def friend_list_twins(spark, folder): return twins.friend_list_twins(_arcs(spark, folder))
+
+
 def friend_of_friend_candidates(spark, folder):
     return suggest.friend_of_friend_candidates(_arcs(spark, folder), k=10, max_degree=1000)
 
@@ -105,6 +113,7 @@ def friend_of_friend_candidates(spark, folder):
 def four_clique_count(spark, folder): return cliques.four_clique_count(_arcs(spark, folder))
 def k_clique_counts(spark, folder): return cliques.k_clique_counts(_arcs(spark, folder), sizes=(3, 4, 5))
 def apex_four_clique_counts(spark, folder): return cliques.apex_four_clique_counts(_arcs(spark, folder))
+def maximal_cliques(spark, folder): return maximal.maximal_cliques(_arcs(spark, folder))
 def k_truss(spark, folder): return truss.k_truss(_arcs(spark, folder), k=4)
 def truss_numbers(spark, folder): return truss.truss_numbers(_arcs(spark, folder))
 def k_core_numbers(spark, folder): return cores.k_core_numbers(_arcs(spark, folder))
@@ -216,6 +225,10 @@ def triangles_closed_per_day(spark, folder):
     return replay.triangles_closed_per_day(_arcs(spark, folder), _events(spark, folder))
 
 
+def triangles_within_a_week(spark, folder):
+    return new_circles.triangles_within(_arcs(spark, folder), _events(spark, folder), days=7)
+
+
 # Change feed (stream): the feed table is read as a stream of its files.
 def _feed_stream(spark, folder, triangles):
     events = feed_stream.event_stream(spark, f"{folder}/friend_events.parquet")
@@ -235,6 +248,12 @@ def current_triangle_counts(spark, folder):
     return feed_stream.node_triangle_counts(spark, _feed_stream(spark, folder, triangles=True))
 
 
+def streaming_triangles_closed_per_day(spark, folder):
+    events = feed_stream.event_stream(spark, f"{folder}/friend_events.parquet")
+    root = scratch_path(spark, "triangle_days")
+    return triangle_days.triangles_per_day(spark, triangle_days.run_triangle_days(spark, _arcs(spark, folder), events, root))
+
+
 def friendship_closure_model(spark, folder):
     """Judges all friend-of-friend pairs and the pairs that the feed names."""
     arcs, events = _arcs(spark, folder), _events(spark, folder)

@@ -69,3 +69,8 @@ class Scratch:
             if known is table:
                 target = self._spark._jvm.org.apache.hadoop.fs.Path(path)
                 target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def close(self) -> None:
+        """Remove every table that this object wrote, once its job needs none of them."""
+        for table, _ in self._paths.values():
+            self.drop(table)

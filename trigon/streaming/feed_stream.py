@@ -38,6 +38,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
 from trigon.operators.feed import FEED_CTES, _reason, clean_events, last_pair_actions
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import count_triangles, node_counts_of
@@ -109,7 +110,7 @@ def _triangles_through(spark: SparkSession, t: FeedTables, changed: DataFrame, u
     )
     du = deg.select(F.col("node").alias("u"), F.col("d").alias("du"))
     dv = deg.select(F.col("node").alias("v"), F.col("d").alias("dv"))
-    c = changed.join(du, "u", "left").join(dv, "v", "left")
+    c = spread_join(spread_join(changed, du, "u", "left"), dv, "v", "left")
     u_small = F.coalesce("du", F.lit(0)) <= F.coalesce("dv", F.lit(0))
     probe = c.select("u", "v", F.when(u_small, F.col("u")).otherwise(F.col("v")).alias("s"),
                      F.when(u_small, F.col("v")).otherwise(F.col("u")).alias("b"))
@@ -120,7 +121,7 @@ def _triangles_through(spark: SparkSession, t: FeedTables, changed: DataFrame, u
     near = cut_lineage(last_pair_actions(around).where("action = 'add'").select("u", "v"))
     s_arcs = near.select(F.col("u").alias("s"), F.col("v").alias("w")).unionByName(
         near.select(F.col("v").alias("s"), F.col("u").alias("w")))
-    cand = probe.join(s_arcs, "s").where((F.col("w") != F.col("u")) & (F.col("w") != F.col("v")))
+    cand = spread_join(probe, s_arcs, "s").where((F.col("w") != F.col("u")) & (F.col("w") != F.col("v")))
     cand = cand.select("u", "v", "w", F.least("b", "w").alias("pu"), F.greatest("b", "w").alias("pv"))
     closing = pair_state(spark, t, cand.select(F.col("pu").alias("u"), F.col("pv").alias("v")), upto)
     closing = closing.where("alive").select(F.col("u").alias("pu"), F.col("v").alias("pv"))
