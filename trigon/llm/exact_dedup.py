@@ -36,12 +36,15 @@ def misra_gries(parts: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.Dat
     yield pd.DataFrame({"digest": kept.index.astype(str), "seen": kept.to_numpy()})
 
 
-def frequent_winners(rows: DataFrame, order: list[str], share: float = 0.002) -> DataFrame:
+def frequent_winners(rows: DataFrame, order: list[str], share: float | None = None) -> DataFrame:
     """``(digest, keep, group_size)`` of every digest that holds at least ``share`` of ``rows``.
 
+    By default that is half of an average shuffle partition, and never more than 1 in 500.
+
     ``keep`` is the struct of the ``order`` columns of the winning row. There are at most
     ``1 / share`` such digests, so the table is safe to broadcast at every input size.
     """
+    share = share or 1 / max(500, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     total = rows.count()
     counters = int(4 / share)
     candidates = (

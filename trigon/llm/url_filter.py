@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -77,6 +79,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", word
                 .where(_bits("rule").bitwiseAND(F.col("bits")) == _bits("rule")).select("host", "path", "rule"))
     best = possible.join(entries, "rule").groupBy("host", "path").agg(
         F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
-    return rows.join(best, ["host", "path"], "left").select(
+    return spread_join(rows, best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
