@@ -10,6 +10,8 @@ import pytest
 
 from conftest import adjacency, arcs_df, simple
 from trigon.operators import twins
+from trigon.operators.bridges import bridge_friendships
+from trigon.operators.distances import distance_distribution
 from trigon.operators.influence import member_influence
 
 
@@ -54,3 +56,54 @@ def test_influence_solves_the_equations(spark, kind):
 def test_no_edges_no_scores(spark):
     assert member_influence(arcs_df(spark, [])).count() == 0
     assert twins.friend_list_twins(arcs_df(spark, [])).count() == 0
+
+
+def steps_from(adj, start):
+    """How many nodes are at each distance from ``start``."""
+    seen, layer, counts = {start}, {start}, []
+    while layer := {n for m in layer for n in adj[m]} - seen:
+        seen |= layer
+        counts.append(len(layer))
+    return counts
+
+
+def exact_distances(edges):
+    adj = adjacency(edges)
+    per_node = [steps_from(adj, n) for n in adj]
+    longest = max(map(len, per_node))
+    return np.cumsum([sum(c[d] for c in per_node if d < len(c)) / 2 for d in range(longest)])
+
+
+def test_distances_are_exact_where_all_nodes_are_drawn(spark):
+    rng = random.Random(3)
+    pairs = [(rng.randint(1, 50), rng.randint(1, 50)) for _ in range(60)] + [(i, i + 1) for i in range(100, 112)]
+    rows = distance_distribution(arcs_df(spark, pairs), words=2).orderBy("distance").collect()
+    assert [r.distance for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.pairs_estimate for r in rows] == list(exact_distances(simple(pairs)))
+    assert distance_distribution(arcs_df(spark, []), words=1).count() == 0
+
+
+def test_distances_are_close_from_a_sample(spark):
+    rng = random.Random(4)
+    pairs = [(i, i - rng.choice([1, 2, 9, 40, 300])) for i in range(301, 3000)] + [(0, i) for i in range(1, 3000, 8)]
+    exact = exact_distances(simple(pairs))
+    rows = distance_distribution(arcs_df(spark, pairs), words=24, seed=5).orderBy("distance").collect()
+    assert exact[-1] - exact[len(rows) - 1] < 0.01 * exact[-1]
+    assert all(abs(r.pairs_estimate / e - 1) < 0.05 for r, e in zip(rows, exact))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_bridges_split_their_component(spark, seed):
+    rng = random.Random(seed)
+    pairs = [(rng.randint(1, 40), rng.randint(1, 40)) for _ in range(38)] + [(i, i + 1) for i in range(100, 130)] + [(130, 126)]
+    edges, wanted = simple(pairs), set()
+    for u, v in edges:
+        adj = adjacency(edges - {(u, v)})
+        sides = [1 + sum(steps_from(adj | {n: adj.get(n, set())}, n)) for n in (u, v)]
+        if sum(steps_from(adjacency(edges), u)) + 1 == sum(sides):
+            wanted.add((u, v, min(sides)))
+    assert {tuple(r) for r in bridge_friendships(arcs_df(spark, pairs)).collect()} == wanted and wanted
+
+
+def test_no_edges_no_bridges(spark):
+    assert bridge_friendships(arcs_df(spark, [])).count() == 0

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from trigon.operators import (
     approx,
+    bridges,
     cliques,
     closure,
     communities,
     components,
     copurchase,
     cores,
+    distances,
     feed,
     graph,
     influence,
@@ -102,6 +104,8 @@ def triangle_outliers(spark, folder): return metrics.triangle_outliers(_arcs(spa
 
 
 def member_influence(spark, folder): return influence.member_influence(_arcs(spark, folder))
+def distance_distribution(spark, folder): return distances.distance_distribution(_arcs(spark, folder))
+def bridge_friendships(spark, folder): return bridges.bridge_friendships(_arcs(spark, folder))
 def friend_list_twins(spark, folder): return twins.friend_list_twins(_arcs(spark, folder))
 
 
