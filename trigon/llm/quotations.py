@@ -2,8 +2,8 @@
 
 Quoted lines begin with one ``>`` for each level of quotation. The passages of every level are
 normalised and hashed, and so is what each message says itself. Equal hashes link a quotation to
-the last message before it that said the same. The links order the messages into conversations, and the quoted
-lines can go.
+the last message before it that said the same. The links order the messages into conversations, and
+the quoted lines can go, with the lines that introduce them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ from trigon.session import Scratch
 # Classes instead of repeated groups: those take a stack frame for each repetition.
 _MARKS = r"^[ \t]*>[> \t]*"
 _BETWEEN_PARAGRAPHS = r"\n[ \t]*\n[ \t\n]*"
+#: How mail programs end the line that names whom they quote.
+_INTRODUCES = r"(?i)\b(wrote|schrieb|a écrit|escribió|ha scritto)[ \u00a0]?:[ \t]*$"
+#: A quoted sentence is looked for by itself if it has at least this many characters.
+_SENTENCE = 20
+#: What a passage is: the whole text of a level, a paragraph or a sentence.
+_WHOLE, _PARAGRAPH, _PART = 2, 1, 0
 
 
 def _lines(text: str) -> F.Column:
@@ -31,26 +37,39 @@ def _lines(text: str) -> F.Column:
     return F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\r?\n"), line)
 
 
+def _without_introductions(lines: str) -> F.Column:
+    """Lines but those that say who wrote the quotation in the next line."""
+    following = F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 1, F.lit(0)))
+    paired = F.arrays_zip(F.col(lines).alias("line"), following.alias("next"))
+    kept = F.filter(paired, lambda x: ~F.coalesce(
+        (x["next"]["level"] > x["line"]["level"]) & x["line"]["body"].rlike(_INTRODUCES), F.lit(False)))
+    return F.transform(kept, lambda x: x["line"])
+
+
 def _at_level(lines: F.Column, level: F.Column) -> F.Column:
     """The text of one level; lines of other levels are left blank."""
     return F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["body"]).otherwise("")), "\n")
 
 
 def _passages(text: F.Column) -> F.Column:
-    """Hashes of the paragraphs of a text, regardless of line breaks, spacing and letter case."""
+    """The paragraphs of a text, regardless of line breaks, spacing and letter case."""
     plain = F.transform(F.split(text, _BETWEEN_PARAGRAPHS),
                         lambda x: F.trim(F.regexp_replace(F.lower(x), r"\s+", " ")))
-    return F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x))
+    return F.filter(plain, lambda x: x != "")
 
 
 def _said_at(text: F.Column, level: F.Column) -> F.Column:
-    """``(level, whole, passage)`` for each paragraph of a text, and for all of them as one passage."""
-    def row(whole: bool, passage: F.Column) -> F.Column:
-        return F.struct(level.alias("level"), F.lit(whole).alias("whole"), passage.alias("passage"))
+    """``(level, kind, passage)``: hashes of the sentences and paragraphs of a text, and of all of it."""
+    def row(kind: int, passage: F.Column) -> F.Column:
+        return F.struct(level.alias("level"), F.lit(kind).alias("kind"), passage.alias("passage"))
+
+    def sentences(paragraph: F.Column) -> F.Column:
+        return F.filter(F.split(paragraph, r"(?<=[.!?]) "), lambda x: F.length(x) >= _SENTENCE)
 
     some = F.filter(F.array(_passages(text)), lambda x: F.size(x) > 0)
     return F.flatten(F.transform(some, lambda x: F.concat(
-        F.transform(x, lambda h: row(False, h)), F.array(row(True, F.xxhash64(x))))))
+        F.transform(x, lambda p: row(_PARAGRAPH, F.xxhash64(p))), F.array(row(_WHOLE, F.xxhash64(x))),
+        F.transform(F.flatten(F.transform(x, sentences)), lambda s: row(_PART, F.xxhash64(s))))))
 
 
 def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent", text: str = "text",
@@ -61,11 +80,12 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     A quotation belongs to the latest earlier message, in order of ``sent`` and id, that has
     the same paragraph among its own words, so turns that are said again and again keep their
     order. If an earlier message consists of just the paragraphs quoted at that level, it comes
-    before those that share only some. With columns ``within`` (a mailbox or a list), only
+    before those that share only some, and a shared paragraph before a shared sentence. With columns ``within`` (a mailbox or a list), only
     messages that agree in them are linked. Without them, a short turn such as "ok" that another
     conversation repeats in between is taken for the one quoted. ``conversation_id`` is the id of the message at the
     root, and ``depth`` the number of replies up to it. Ordered by depth and ``sent``, every
-    message comes after the one it answers. ``text`` has the quoted lines taken out.
+    message comes after the one it answers. ``text`` has the quoted lines taken out, and lines such as
+    "On Monday, Ann wrote:" before them.
 
     Messages that quote nothing known begin a conversation. Null and empty texts are messages
     without words. Rows that repeat an id speak for one message and all stay; rows without an id
@@ -75,7 +95,7 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     scope = [F.col(c).alias(f"within_{i}") for i, c in enumerate(within)]
     names = [f"within_{i}" for i in range(len(within))]
     parsed = messages.select(F.col(message_id).alias("message_id"), F.col(sent).alias("sent"), *scope,
-                             _lines(text).alias("lines")).withColumn("own", _at_level(F.col("lines"), F.lit(0)))
+                             _lines(text).alias("lines")).withColumn("lines", _without_introductions("lines")).withColumn("own", _at_level(F.col("lines"), F.lit(0)))
     levels = F.filter(F.array_distinct(F.transform("lines", lambda x: x["level"])), lambda x: x > 0)
     quoted = F.flatten(F.transform(levels, lambda level: _said_at(_at_level(F.col("lines"), level), level)))
     parsed = scratch.keep(parsed.select(
@@ -85,8 +105,8 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     known = parsed.where(F.col("message_id").isNotNull())
     first = known.groupBy("message_id").agg(F.min("sent").alias("first_sent"))
     known = spread_join(known, first, "message_id").withColumn("place", F.struct("first_sent", "message_id"))
-    links = _latest_sayers(scratch, known, [*names, "whole", "passage"]).groupBy(
-        F.col("place.message_id").alias("message_id")).agg(F.max(F.struct(-F.col("level"), "whole", "original")).alias("best")).select(
+    links = _latest_sayers(scratch, known, [*names, "kind", "passage"]).groupBy(
+        F.col("place.message_id").alias("message_id")).agg(F.max(F.struct(-F.col("level"), "kind", "original")).alias("best")).select(
         "message_id", F.col("best.original.message_id").alias("reply_to"))
     threads = _roots(scratch, scratch.keep(links))
     return spread_join(parsed, threads, "message_id", "left").select(
@@ -110,7 +130,7 @@ def _latest_sayers(scratch: Scratch, known: DataFrame, passage: list[str]) -> Da
     earlier = uses.groupBy(*passage, "block").agg(F.max(own).alias("last")).select(
         *passage, "block", F.max("last").over(blocks).alias("far"))
     return spread_join(quoted, earlier, [*passage, "block"]).select(
-        "level", "whole", "place", F.coalesce("near", "far").alias("original")).where("original is not null")
+        "level", "kind", "place", F.coalesce("near", "far").alias("original")).where("original is not null")
 
 
 def _roots(scratch: Scratch, links: DataFrame) -> DataFrame:

@@ -141,12 +141,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     All columns are kept. Of rows that repeat the smallest id, or that all lack an id, one stays.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
-    of_row = fingerprint(text, shingle).alias("fp")
-    rows = scratch.keep(docs.select(F.col(doc_id).alias("doc_id"), of_row))
+    content = F.xxhash64(text).alias("content")
+    rows = scratch.keep(docs.select(F.col(doc_id).alias("doc_id"), content, fingerprint(text, shingle).alias("fp")))
     placed = spread_join(rows, _groups(scratch, rows, max_distance), "fp").where(
         F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Id and fingerprint together are the key of the documents' shuffle, so that no key is frequent.
-    chosen = placed.groupBy("component").agg(F.min(F.struct("doc_id", "fp")).alias("key")).select("key")
-    whole = docs.select(F.struct(F.col(doc_id).alias("doc_id"), of_row).alias("key"), F.struct("*").alias("doc"))
+    # Id and content together are the key of the documents' shuffle, so that no key is frequent.
+    chosen = placed.groupBy("component").agg(F.min(F.struct("doc_id", "content")).alias("key")).select("key")
+    whole = docs.select(F.struct(F.col(doc_id).alias("doc_id"), content).alias("key"), F.struct("*").alias("doc"))
     one = Window.partitionBy("key").orderBy(F.lit(0))
     return whole.join(chosen, "key").withColumn("place", F.row_number().over(one)).where("place = 1").select("doc.*")
