@@ -16,7 +16,7 @@ from trigon.operators.graph import GRAPH_CTES, annotate_edges
 from trigon.session import Scratch
 
 #: A longer list is matched whole, so that no sort has to hold it. Only as long lists can match it.
-LONG_LIST = 100_000
+LONG_LIST = 10_000
 
 
 def friend_list_twins(arcs: DataFrame, min_common: int = 5, min_similarity: float = 0.5) -> DataFrame:

@@ -40,7 +40,7 @@ from trigon.operators import (
 from trigon.operators import triangles as tri
 from trigon.plans import export, ingest, jobs
 from trigon.session import scratch_path
-from trigon.streaming import daily, feed_stream, triangle_days
+from trigon.streaming import daily, feed_stream, sampled_triangles, triangle_days
 from trigon.sources.edge_text import bad_edge_lines, good_arcs
 from trigon.sources.tables import read_table
 
@@ -252,6 +252,12 @@ def current_triangle_counts(spark, folder):
     return feed_stream.node_triangle_counts(spark, _feed_stream(spark, folder, triangles=True))
 
 
+def approx_streaming_triangle_count(spark, folder):
+    plan = sampled_triangles.run_sampled_triangles(
+        spark, _arcs(spark, folder), f"{folder}/friend_events.parquet", scratch_path(spark, "triangle_sample"))
+    return sampled_triangles.triangle_estimate(spark, plan)
+
+
 def streaming_triangles_closed_per_day(spark, folder):
     events = feed_stream.event_stream(spark, f"{folder}/friend_events.parquet")
     root = scratch_path(spark, "triangle_days")
