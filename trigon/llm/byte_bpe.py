@@ -52,6 +52,8 @@ def token_ids(text: str, ranks: bytes) -> list[int]:
     Of white space before a word, the pattern leaves the last character to what follows.
     """
     tokenizer, start, ids = encoding(ranks), 0, []
+    if len(text) < 1000:
+        return tokenizer.encode_ordinary(text)
     for run in _LONG_SPACE.finditer(text):
         stop = run.end() - (run.end() < len(text))
         ids += tokenizer.encode_ordinary(text[start:run.start()])
