@@ -49,6 +49,12 @@ def test_triangle_estimate_holds_its_bound_on_a_small_graph(spark, data_dir):
     assert near >= 38
 
 
+def test_few_triangles_are_counted_exactly(spark):
+    for extra, wanted in (([(0, 2)], 1), ([], 0)):
+        arcs = arcs_df(spark, [(i, i + 1) for i in range(50)] + extra)
+        assert approx.approx_triangle_count(arcs, p=0.4, seed=1).first()[0] == wanted
+
+
 def test_four_clique_estimate(spark):
     rng = random.Random(6)
     dense = arcs_df(spark, [p for p in itertools.combinations(range(60), 2) if rng.random() < 0.5])

@@ -57,16 +57,20 @@ def sampled_closures(edges: DataFrame, p: float, seed: int) -> DataFrame:
     return extend(rows, adj)
 
 
-def approx_triangle_count(arcs: DataFrame, p: float = 0.1, seed: int | None = None) -> DataFrame:
-    """Unbiased estimate of the triangle total from a ``p`` sample of forward edges.
+def approx_triangle_count(arcs: DataFrame, p: float = 0.1, seed: int | None = None, hits: int = 1_000) -> DataFrame:
+    """Estimate of the triangle total from a sample of forward edges, a share ``p`` of them at first.
 
-    Each triangle is found from its first edge (lowest- to middle-ranked vertex), so the
-    estimate is exact when ``p = 1`` and 0 when the graph has no triangle.
+    Each triangle is found from its first edge (lowest- to middle-ranked vertex). The share doubles
+    until the sample has at least ``hits`` triangles, so graphs with few triangles are counted
+    exactly in the end.
     """
     seed = new_seed() if seed is None else seed
-    c = sampled_closures(simple_edges(arcs), p, seed)
-    total = F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("double")
-    return c.agg((total / F.lit(float(p))).alias("triangles_estimate"))
+    while True:
+        c = sampled_closures(simple_edges(arcs), p, seed)
+        found = c.agg(F.coalesce(F.sum(F.size("common")), F.lit(0))).first()[0]
+        if found >= hits or p >= 1:
+            return arcs.sparkSession.createDataFrame([(found / p,)], "triangles_estimate double")
+        p = min(1.0, 2 * p)
 
 
 def approx_local_triangle_counts(arcs: DataFrame, p: float = 0.1, seed: int | None = None) -> DataFrame:
