@@ -21,14 +21,17 @@ from trigon.operators import (
     components,
     copurchase,
     cores,
+    densest,
     distances,
     feed,
     graph,
+    history,
     influence,
     maximal,
     members,
     metrics,
     new_circles,
+    patterns,
     quality,
     raw,
     replay,
@@ -38,7 +41,7 @@ from trigon.operators import (
     twins,
 )
 from trigon.operators import triangles as tri
-from trigon.plans import export, ingest, jobs
+from trigon.plans import erasure, export, ingest, jobs
 from trigon.session import scratch_path
 from trigon.streaming import daily, feed_stream, sampled_triangles, triangle_days
 from trigon.sources.edge_text import bad_edge_lines, good_arcs
@@ -122,6 +125,8 @@ def k_truss(spark, folder): return truss.k_truss(_arcs(spark, folder), k=4)
 def truss_numbers(spark, folder): return truss.truss_numbers(_arcs(spark, folder))
 def k_core_numbers(spark, folder): return cores.k_core_numbers(_arcs(spark, folder))
 def triangle_communities(spark, folder): return communities.triangle_communities(_arcs(spark, folder))
+def densest_circle(spark, folder): return densest.densest_circle(_arcs(spark, folder))
+def four_node_patterns(spark, folder): return patterns.four_node_patterns(_arcs(spark, folder))
 
 
 # Estimates
@@ -156,6 +161,11 @@ def active_member_triangle_count(spark, folder):
     return members.active_member_triangle_count(_arcs(spark, folder), _members(spark, folder))
 
 
+def deleted_account_erasure(spark, folder):
+    names = ("members", "friendships", "friend_events", "edge_lines")
+    return erasure.erase_deleted_accounts({name: read_table(spark, folder, name) for name in names}, scratch_path(spark, "erasure"))
+
+
 # Edge-list quality
 def edge_quality_report(spark, folder): return quality.edge_quality_report(_arcs(spark, folder), _members(spark, folder))
 def one_way_arcs(spark, folder): return quality.one_way_arcs(_arcs(spark, folder))
@@ -219,6 +229,8 @@ def current_degrees(spark, folder): return feed.current_degrees(_arcs(spark, fol
 def friendship_diff(spark, folder): return feed.friendship_diff(_arcs(spark, folder), _events(spark, folder))
 def friendship_change_by_common_friends(spark, folder):
     return retention.friendship_change_by_common_friends(_arcs(spark, folder), _events(spark, folder))
+def friendship_history(spark, folder):
+    return history.friendship_history(_arcs(spark, folder), _events(spark, folder), path=scratch_path(spark, "friendship_history"))
 def triangle_count_delta(spark, folder): return feed.triangle_count_delta(_arcs(spark, folder), _events(spark, folder))
 def member_friend_activity(spark, folder): return feed.member_friend_activity(_events(spark, folder))
 def late_event_report(spark, folder): return feed.late_event_report(_events(spark, folder))
