@@ -23,6 +23,7 @@ from trigon.operators import (
     cores,
     densest,
     distances,
+    embeddings,
     feed,
     graph,
     history,
@@ -107,6 +108,7 @@ def triangle_outliers(spark, folder): return metrics.triangle_outliers(_arcs(spa
 
 
 def member_influence(spark, folder): return influence.member_influence(_arcs(spark, folder))
+def member_embeddings(spark, folder): return embeddings.member_embeddings(_arcs(spark, folder))
 def distance_distribution(spark, folder): return distances.distance_distribution(_arcs(spark, folder))
 def bridge_friendships(spark, folder): return bridges.bridge_friendships(_arcs(spark, folder))
 def friend_list_twins(spark, folder): return twins.friend_list_twins(_arcs(spark, folder))
