@@ -73,13 +73,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 5
     precision; ties go to the smaller id, and a query's own id is no candidate. Vectors that are
     null, zero or not finite take no part, nor do those without an id. ``rerank`` is the share of distinct vectors that is
     compared exactly; equal vectors are compared once, and all their ids count, so frequent
-    copies crowd out nothing. A vector whose id repeats is posted once for each row.
+    copies crowd out nothing. A vector whose id repeats is posted once for each row. Vectors with
+    more or fewer components than most in ``vectors`` have no distance to those and take no part.
     """
     scratch = Scratch(vectors.sparkSession, "permutation-index")
     whole, asked = (scratch.keep(table.where(F.col("vec_id").isNotNull() & usable("vector")).select(
         "vec_id", F.col("vector").cast("array<double>").alias("vector"))) for table in (vectors, queries))
+    components = F.size("vector")
+    usual = whole.groupBy(components.alias("components")).count().orderBy(F.desc("count"), "components").first()
+    width, rows = usual or (0, 0)
+    whole, asked = whole.where(components == width), asked.where(components == width)
     basis = choose_pivots(whole, pivots)
-    parts, blocks = whole.count() // part_rows + 1, asked.count() // query_block + 1
+    parts, blocks = rows // part_rows + 1, asked.count() // query_block + 1
     posted = whole.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     sent = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn(
