@@ -99,3 +99,17 @@ def test_one_file_and_a_folder_of_parts_give_the_same_tables(spark, feed_files,
                                         str(tmp_path / f"state{len(got)}"), triangles=False)
         got.append({tuple(r) for r in feed_stream.current_friendships(spark, t).collect()})
     assert got[0] == got[1]
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(feed_stream.BATCH_BYTES, 1), (1, 3)])
+def test_number_of_batches_follows_the_size_of_the_feed(spark, feed_files, tmp_path, batch_bytes, batches):
+    snap, events, chunks = feed_files
+    arcs, source = arcs_df(spark, snap), tmp_path / "feed"
+    source.mkdir()
+    for i, chunk in enumerate(chunks):
+        write_chunk(spark, chunk, source, f"part{i}")
+    stream = feed_stream.event_stream(spark, str(source), batch_bytes)
+    t = feed_stream.run_feed_stream(spark, arcs, stream, str(tmp_path / "state"), triangles=True)
+    assert sorted(feed_stream._written(spark, t, "node_delta")) == list(range(-1, batches))
+    want = {tuple(r) for r in feed.current_triangle_counts_batch(arcs, spark.createDataFrame(events, SCHEMA)).collect()}
+    assert {tuple(r) for r in feed_stream.node_triangle_counts(spark, t).collect()} == want

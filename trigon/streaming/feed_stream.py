@@ -47,6 +47,8 @@ from trigon.session import cut_lineage, matching_paths
 DECISION_SCHEMA = "u bigint, v bigint, action string, event_time timestamp_ntz, event_id bigint"
 #: Micro-batches between two versions of the current table.
 FOLD_EVERY = 50
+#: Size of the files that one micro-batch takes in.
+BATCH_BYTES = 1 << 30
 
 
 class FeedTables(NamedTuple):
@@ -69,12 +71,17 @@ def _written(spark: SparkSession, t: FeedTables, table: str) -> list[int]:
     return [int(path.split("batch=")[-1].split("/")[0]) for path in done]
 
 
-def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The change feed at ``path`` (a Parquet file or a folder of them) read as a stream."""
+def event_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The change feed at ``path`` (a Parquet file or a folder of them) read as a stream.
+
+    A micro-batch takes the files that have arrived, up to ``batch_bytes`` and at least one. Each
+    micro-batch looks up the state it changes, so their number should follow the size of the feed
+    and not how many files it came in.
+    """
     schema = spark.read.parquet(path).schema
     # A stream takes a plain path to be a folder; as a pattern it may also match a single file.
     pattern = re.sub(r"(.)/*$", r"[\1]", path)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def _pair_log(spark: SparkSession, t: FeedTables, upto: int) -> DataFrame:
