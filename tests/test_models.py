@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from conftest import adjacency, arcs_df, simple
+from test_streaming import SCHEMA
 from trigon.operators import closure
 from trigon.plans import on_tables as jobs
 
@@ -42,3 +45,16 @@ def test_all_friend_of_friend_pairs_are_scored_and_only_they_are_fitted_on(spark
     assert near <= set(rows)
     assert not any(r.held_out for pair, r in rows.items() if pair not in near)
     assert 0.1 < sum(rows[pair].held_out for pair in near) / len(near) < 0.3
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_features_summed_up_at_the_go_between_match_a_search(spark, monkeypatch, few):
+    monkeypatch.setattr(closure, "_FEW", few)
+    edges = spark.createDataFrame(sorted(simple(PAIRS)), "u bigint, v bigint")
+    events = spark.createDataFrame([], SCHEMA)
+    named = spark.createDataFrame([(1, 8)], "u bigint, v bigint")
+    known = closure.known_pairs(edges, events, named, max_degree=2).cache()
+    rows = {(r.u, r.v): (r.common, round(r.adamic_adar, 9), r.du, r.dv) for r in known.where("common IS NOT NULL").collect()}
+    search = {(r.u, r.v): (r.common, round(r.adamic_adar, 9), r.du, r.dv) for r in closure.pair_features(edges, known).collect()}
+    assert rows.items() <= search.items()
+    assert search.keys() - rows.keys() == ({(1, 8)} if few else search.keys())
