@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigon.functions.joins import spread_join
-from trigon.operators.cores import h_index
 from trigon.operators.graph import simple_edges
+from trigon.operators.levels import h_index
 from trigon.operators.triangles import triangles_of
 from trigon.session import Scratch
 
