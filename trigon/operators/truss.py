@@ -7,8 +7,9 @@ none is left to take.
 For the truss numbers, every edge starts with its number of triangles as its level
 and repeatedly takes the largest h such that h of its triangles have two other edges of level h
 or more. The level where nothing changes any more is the truss number less 2. All levels settle
-at the same time, so there is no loop over k. In both, each round's edges are written to the shared
-folder and the round before is removed, so a lost executor repeats one round only.
+at the same time, so there is no loop over k, and a round takes up only the triangles of edges whose
+level is too high. In both, each round's edges are written to the shared folder and the round before
+is removed, so a lost executor repeats one round only.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trigon.functions.joins import spread_join
 from trigon.operators.graph import simple_edges
-from trigon.operators.levels import h_index
+from trigon.operators.levels import settled_levels
 from trigon.operators.triangles import triangles_of
 from trigon.session import Scratch
 
@@ -39,26 +40,6 @@ def _support(sides: DataFrame) -> DataFrame:
     return sides.select(F.explode(F.array(*_SIDES)).alias("edge")).groupBy("edge").agg(F.count(F.lit(1)).alias("support"))
 
 
-def _with_levels(sides: DataFrame, levels: DataFrame) -> DataFrame:
-    for side in _SIDES:
-        sides = spread_join(sides, levels.select(F.col("edge").alias(side), F.col("level").alias(f"{side}_level")), side)
-    return sides
-
-
-def _settle(scratch: Scratch, sides: DataFrame) -> DataFrame:
-    """``(edge, level)`` of every edge in a triangle."""
-    levels = scratch.keep(_support(sides).select("edge", F.col("support").alias("level"), F.lit(True).alias("moved")))
-    while not levels.where("moved").isEmpty():
-        offers = _with_levels(sides, levels).select(F.inline(F.array(*[
-            F.struct(F.col(side).alias("edge"), F.least(*[f"{x}_level" for x in _SIDES if x != side]).alias("value"))
-            for side in _SIDES])))
-        after = scratch.keep(levels.join(h_index(offers, "edge"), "edge").select(
-            "edge", F.least("level", "reached").alias("level"), (F.col("reached") < F.col("level")).alias("moved")))
-        scratch.drop(levels)
-        levels = after
-    return levels.select("edge", "level")
-
-
 def k_truss(arcs: DataFrame, k: int = 4) -> DataFrame:
     """``(u, v, support)`` of the k-truss of the simple graph behind ``arcs``, support counted inside it."""
     scratch = Scratch(arcs.sparkSession, "truss")
@@ -85,6 +66,6 @@ def truss_numbers(arcs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(arcs.sparkSession, "truss")
     edges = scratch.keep(simple_edges(arcs))
-    levels = _settle(scratch, scratch.keep(_sides(edges))).select("edge.u", "edge.v", "level")
+    levels = settled_levels(scratch, scratch.keep(_sides(edges)), _SIDES).select("item.u", "item.v", "level")
     return edges.join(levels, ["u", "v"], "left").select(
         "u", "v", (F.coalesce("level", F.lit(0)) + 2).cast("int").alias("truss"))
