@@ -113,3 +113,13 @@ def test_number_of_batches_follows_the_size_of_the_feed(spark, feed_files, tmp_p
     assert sorted(feed_stream._written(spark, t, "node_delta")) == list(range(-1, batches))
     want = {tuple(r) for r in feed.current_triangle_counts_batch(arcs, spark.createDataFrame(events, SCHEMA)).collect()}
     assert {tuple(r) for r in feed_stream.node_triangle_counts(spark, t).collect()} == want
+
+
+def test_triangles_counted_anew_or_by_changed_pairs_are_the_same(spark, feed_files, tmp_path, monkeypatch):
+    recounts, recount = [], feed_stream._recount
+    monkeypatch.setattr(feed_stream, "_recount", lambda *args: (recounts.append(args[-1]), recount(*args)))
+    for name, share in (("anew", 0), ("by pair", float("inf"))):
+        monkeypatch.setattr(feed_stream, "RECOUNT_SHARE", share)
+        (tmp_path / name).mkdir()
+        test_stream_survives_restart_and_replay(spark, feed_files, tmp_path / name, monkeypatch, 50)
+        assert recounts == [0, 1, 1]

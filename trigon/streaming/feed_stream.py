@@ -27,6 +27,8 @@ are those of the graph before the batch that hold a removed pair, triangles crea
 of the graph after it that hold an added pair, each counted once (from its smallest
 changed pair). Common neighbours are found from the lower-degree end of each changed pair
 and checked at the other end by pair-key lookups, so a hub's friend list is never gathered.
+A batch that touches a large part of the graph has all triangles counted anew instead, and the
+difference to the figures so far is what it caused.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ from pyspark.sql import functions as F
 from trigon.functions.joins import spread_join
 from trigon.operators.feed import FEED_CTES, _reason, clean_events, last_pair_actions
 from trigon.operators.graph import simple_edges
-from trigon.operators.triangles import count_triangles, node_counts_of
+from trigon.operators.triangles import node_counts_of
 from trigon.session import cut_lineage, matching_paths
 
 DECISION_SCHEMA = "u bigint, v bigint, action string, event_time timestamp_ntz, event_id bigint"
@@ -49,6 +51,8 @@ DECISION_SCHEMA = "u bigint, v bigint, action string, event_time timestamp_ntz,
 FOLD_EVERY = 50
 #: Size of the files that one micro-batch takes in.
 BATCH_BYTES = 1 << 30
+#: Pairs that a micro-batch touches, relative to all pairs, beyond which triangles are counted anew.
+RECOUNT_SHARE = 0.02
 
 
 class FeedTables(NamedTuple):
@@ -152,6 +156,23 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_deltas(spark: SparkSession, t: FeedTables, per_node: DataFrame, batch_id: int) -> None:
+    """Write the changes ``(node, delta)`` and the total's change: each triangle counts at three nodes."""
+    _write(per_node, t.part("node_delta", batch_id))
+    total = spark.read.schema("node long, delta long").parquet(t.part("node_delta", batch_id)).agg(
+        F.expr("coalesce(sum(delta), 0) div 3").cast("long").alias("delta"))
+    _write(total, t.part("triangle_delta", batch_id))
+
+
+def _recount(spark: SparkSession, t: FeedTables, batch_id: int) -> None:
+    """Write what batch ``batch_id`` changed, from all triangles of the graph after it."""
+    fold(spark, t, batch_id)
+    edges = spark.read.parquet(t.part("current", batch_id)).where("action = 'add'").select("u", "v")
+    before = spark.read.parquet(t.part("node_delta")).where(F.col("batch") < batch_id).select("node", (-F.col("delta")).alias("delta"))
+    after = node_counts_of(edges).select("node", F.col("triangles").alias("delta"))
+    _write_deltas(spark, t, before.unionByName(after).groupBy("node").agg(F.sum("delta").alias("delta")).where("delta != 0"), batch_id)
+
+
 def initialise(spark: SparkSession, snapshot_arcs: DataFrame, t: FeedTables, triangles: bool) -> None:
     """Write the snapshot tables once; a restarted stream finds them and goes on."""
     if -1 in _written(spark, t, "quarantine"):  # the last table written here
@@ -162,9 +183,7 @@ def initialise(spark: SparkSession, snapshot_arcs: DataFrame, t: FeedTables, tri
         F.lit(None).cast("long").alias("event_id")), t.part("current", -1))
     if triangles:
         edges = spark.read.parquet(t.part("current", -1)).select("u", "v")
-        _write(count_triangles(edges).select(F.col("triangles").alias("delta")), t.part("triangle_delta", -1))
-        _write(node_counts_of(edges).where("triangles > 0").select("node", F.col("triangles").alias("delta")),
-               t.part("node_delta", -1))
+        _write_deltas(spark, t, node_counts_of(edges).where("triangles > 0").select("node", F.col("triangles").alias("delta")), -1)
     _write(spark.createDataFrame([], "event_id bigint, user_id bigint, friend_id bigint, action string, reason string"),
            t.part("quarantine", -1))
 
@@ -179,24 +198,22 @@ def process_batch(spark: SparkSession, t: FeedTables, batch: DataFrame, batch_id
         _write(bad.select("event_id", "user_id", "friend_id", "action", "reason"), t.part("quarantine", batch_id))
         dec = last_pair_actions(clean_events(batch)).select(
             "u", "v", "action", F.col("event_time").cast("timestamp_ntz").alias("event_time"), "event_id")
+        _write(dec, t.part("decisions", batch_id))
         if triangles:
-            touched = dec.select("u", "v")
+            touched = spark.read.schema(DECISION_SCHEMA).parquet(t.part("decisions", batch_id)).select("u", "v")
+            if touched.count() > RECOUNT_SHARE * _pair_log(spark, t, batch_id - 1).count():
+                _recount(spark, t, batch_id)
+                return
             before = pair_state(spark, t, touched, batch_id - 1).withColumnRenamed("alive", "before")
-            _write(dec, t.part("decisions", batch_id))
             after = pair_state(spark, t, touched, batch_id).withColumnRenamed("alive", "after")
             flips = cut_lineage(before.join(after, ["u", "v"]).where(F.col("before") != F.col("after")))
             removed = flips.where(F.col("before") & ~F.col("after")).select("u", "v")
             added = flips.where(~F.col("before") & F.col("after")).select("u", "v")
             gone = _triangles_through(spark, t, removed, batch_id - 1).withColumn("sign", F.lit(-1))
             new = _triangles_through(spark, t, added, batch_id).withColumn("sign", F.lit(1))
-            changes = cut_lineage(gone.unionByName(new))
-            _write(changes.agg(F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("delta")),
-                   t.part("triangle_delta", batch_id))
-            per_node = changes.select(F.explode(F.array("a", "b", "c")).alias("node"), "sign").groupBy("node").agg(
-                F.sum("sign").cast("long").alias("delta")).where("delta != 0")
-            _write(per_node, t.part("node_delta", batch_id))
-        else:
-            _write(dec, t.part("decisions", batch_id))
+            per_node = gone.unionByName(new).select(F.explode(F.array("a", "b", "c")).alias("node"), "sign").groupBy("node").agg(
+                F.sum("sign").cast("long").alias("delta"))
+            _write_deltas(spark, t, per_node.where("delta != 0"), batch_id)
     finally:
         batch.unpersist()
 
