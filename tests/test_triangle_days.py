@@ -33,3 +33,16 @@ def test_late_events_correct_earlier_days(spark, tmp_path):
     write_chunk(spark, random.Random(1).sample(events, 80), source, "again")
     triangle_days.run_triangle_days(spark, arcs, feed_stream.event_stream(spark, str(source)), str(tmp_path / "state"))
     assert rows(triangle_days.triangles_per_day(spark, t)) == wanted
+
+
+def test_small_batches_correct_days_without_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(triangle_days, "REPLAY_SHARE", float("inf"))
+    test_late_events_correct_earlier_days(spark, tmp_path)
+
+
+def test_a_large_batch_has_the_feed_replayed(spark, tmp_path, monkeypatch):
+    def by_pair(*_):
+        raise AssertionError("the triangles of each changed pair were listed")
+
+    monkeypatch.setattr(triangle_days, "triangle_spans", by_pair)
+    test_late_events_correct_earlier_days(spark, tmp_path)

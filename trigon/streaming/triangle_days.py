@@ -4,7 +4,9 @@ A pair's events cut its history into spans during which it is a friendship. A tr
 where the spans of its three pairs overlap: it is created when such an overlap begins and
 destroyed when it ends. A late event changes spans of its own pair only, so a micro-batch takes
 back what the triangles through its pairs had contributed before it and adds what they contribute
-with it. Days that were reported earlier are corrected by the difference.
+with it. Days that were reported earlier are corrected by the difference. A micro-batch that brings
+a large part of all events so far has the whole feed replayed instead, and days are corrected by
+what differs from the figures so far.
 
 Layout under one folder in shared storage: ``snapshot/batch=-1`` holds the pairs at the start,
 ``log/batch=<id>`` each micro-batch's valid events, and ``days/batch=<id>`` its signed corrections
@@ -21,11 +23,13 @@ from trigon.functions.ids import utc_day
 from trigon.functions.joins import spread_join
 from trigon.operators.feed import friend_event_dedupe
 from trigon.operators.graph import simple_edges
-from trigon.operators.replay import changing_events, presence_intervals
+from trigon.operators.replay import changing_events, event_triangle_changes, presence_intervals
 from trigon.operators.triangles import count_triangles
 from trigon.session import Scratch
 from trigon.streaming.feed_stream import FeedTables, _write, _written
 
+#: Events in a micro-batch, relative to all events so far, beyond which the whole feed is replayed.
+REPLAY_SHARE = 0.1
 LOG_SCHEMA = "u bigint, v bigint, action string, event_time timestamp_ntz, event_id bigint"
 
 
@@ -98,12 +102,18 @@ def process_batch(spark: SparkSession, t: FeedTables, batch: DataFrame, batch_id
     new = spark.read.schema(LOG_SCHEMA).parquet(t.part("log", batch_id))
     pairs = spark.read.parquet(t.part("snapshot", -1))
     log = spark.read.parquet(t.part("log")).where(F.col("batch") <= batch_id)
-    changed = new.select("u", "v").distinct()
-    before = triangle_spans(pairs, log.where(F.col("batch") < batch_id).drop("batch"), changed, scratch)
-    after = triangle_spans(pairs, log.drop("batch"), changed, scratch)
-    seen = new.select(utc_day("event_time").alias("day"), *[F.lit(0).cast("long").alias(c) for c in ("created", "destroyed")])
-    _write(_per_day(before, -1).unionByName(_per_day(after, 1)).unionByName(seen).groupBy("day").agg(
-        F.sum("created").alias("created"), F.sum("destroyed").alias("destroyed")), t.part("days", batch_id))
+    if new.count() > REPLAY_SHARE * log.count():
+        earlier = spark.read.parquet(t.part("days")).where(F.col("batch") < batch_id).select(
+            "day", (-F.col("created")).alias("created"), (-F.col("destroyed")).alias("destroyed"))
+        changes = event_triangle_changes(pairs, log.drop("batch").distinct()).select(
+            utc_day("event_time").alias("day"), "created", "destroyed").unionByName(earlier)
+    else:
+        changed = new.select("u", "v").distinct()
+        before = triangle_spans(pairs, log.where(F.col("batch") < batch_id).drop("batch"), changed, scratch)
+        after = triangle_spans(pairs, log.drop("batch"), changed, scratch)
+        seen = new.select(utc_day("event_time").alias("day"), *[F.lit(0).cast("long").alias(c) for c in ("created", "destroyed")])
+        changes = _per_day(before, -1).unionByName(_per_day(after, 1)).unionByName(seen)
+    _write(changes.groupBy("day").agg(F.sum("created").alias("created"), F.sum("destroyed").alias("destroyed")), t.part("days", batch_id))
     scratch.close()
 
 
