@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trigon.functions.joins import spread_join
 from trigon.operators.graph import GRAPH_CTES, adjacency, degrees_of, oriented, simple_edges
+from trigon.session import computed_once
 
 
 def frontier(adj: DataFrame) -> DataFrame:
@@ -49,8 +50,9 @@ def extend(rows: DataFrame, adj: DataFrame) -> DataFrame:
 
 def closures_of(edges: DataFrame) -> DataFrame:
     """``(apex, apex_degree, mid, common)`` for canonical edges ``(u, v)``: each row stands
-    for the triangles ``(apex, mid, w)``, ``w`` in ``common`` (possibly none)."""
-    adj = adjacency(oriented(edges))
+    for the triangles ``(apex, mid, w)``, ``w`` in ``common`` (possibly none). Both sides of
+    the intersection read the forward lists, so these are written once."""
+    adj = computed_once(adjacency(oriented(edges)), "forward-lists")
     return extend(frontier(adj), adj)
 
 
