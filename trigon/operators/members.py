@@ -9,6 +9,7 @@ from trigon.functions.joins import spread_join
 from trigon.functions.text import collapse_spaces, handle_key
 from trigon.operators.graph import GRAPH_CTES, degrees_of, simple_edges
 from trigon.operators.triangles import TRIANGLE_CTES, apex_counts_of, count_triangles
+from trigon.session import computed_once
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def area_triangle_counts(arcs: DataFrame, members: DataFrame, areas: DataFrame)
     e = simple_edges(arcs)
     au = area_of.select(F.col("user_id").alias("u"), F.col("area_id").alias("au"))
     av = area_of.select(F.col("user_id").alias("v"), F.col("area_id").alias("av"))
-    inside = spread_join(spread_join(e, au, "u"), av, "v").where(F.col("au") == F.col("av")).select("u", "v")
+    inside = computed_once(
+        spread_join(spread_join(e, au, "u"), av, "v").where(F.col("au") == F.col("av")).select("u", "v"), "inside")
     per_apex = apex_counts_of(inside).join(area_of.withColumnRenamed("user_id", "apex"), "apex")
     tri = per_apex.groupBy("area_id").agg(F.sum("triangles").alias("triangles"))
     people = area_of.groupBy("area_id").agg(F.count(F.lit(1)).alias("members"))
@@ -76,13 +78,15 @@ def area_triangle_counts(arcs: DataFrame, members: DataFrame, areas: DataFrame)
 
 
 def active_member_triangle_count(arcs: DataFrame, members: DataFrame) -> DataFrame:
-    """Triangles among accounts whose status is exactly ``active``, and how many such nodes."""
-    active = distinct_members(members).where(F.col("status") == "active").select("user_id")
-    e = simple_edges(arcs)
-    inside = (
+    """Triangles among accounts whose status is exactly ``active``, and how many such nodes.
+
+    The friendships among them are written once, as the count reads them several times.
+    """
+    active = computed_once(distinct_members(members).where(F.col("status") == "active").select("user_id"), "active")
+    e = computed_once(simple_edges(arcs), "friendships")
+    inside = computed_once(
         spread_join(spread_join(e, active.withColumnRenamed("user_id", "u"), "u", "left_semi"),
-                    active.withColumnRenamed("user_id", "v"), "v", "left_semi").select("u", "v")
-    )
+                    active.withColumnRenamed("user_id", "v"), "v", "left_semi").select("u", "v"), "inside")
     nodes = degrees_of(e).join(active.withColumnRenamed("user_id", "node"), "node", "left_semi")
     return count_triangles(inside).crossJoin(
         nodes.agg(F.count(F.lit(1)).cast("long").alias("active_nodes"))
