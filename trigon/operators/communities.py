@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon.functions.joins import spread_join
 from trigon.operators.components import connected_components
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import triangles_of
+from trigon.session import Scratch
 
 
 def _edge(a: str, b: str) -> F.Column:
@@ -22,12 +24,22 @@ def _edge(a: str, b: str) -> F.Column:
 
 
 def edge_communities(edges: DataFrame) -> DataFrame:
-    """``(edge, label)``: each edge in a triangle with its community's smallest edge."""
-    first = _edge("apex", "x")
-    links = triangles_of(edges).select(F.explode(F.array(
-        F.struct(first.alias("a"), _edge("apex", "y").alias("b")), F.struct(first.alias("a"), _edge("x", "y").alias("b")),
-    )).alias("link")).select("link.a", "link.b")
-    return connected_components(links, "a", "b").select(F.col("node").alias("edge"), F.col("component").alias("label"))
+    """``(edge, label)``: each edge in a triangle with its community's smallest edge.
+
+    Edges are put in order and numbered, so that components are sought among plain numbers and the
+    smallest number of a component stands for its smallest edge.
+    """
+    scratch = Scratch(edges.sparkSession, "communities")
+    edges = scratch.keep(edges)
+    numbers = scratch.keep(edges.orderBy("u", "v").select(F.struct("u", "v").alias("edge"), F.monotonically_increasing_id().alias("number")))
+    sides = triangles_of(edges).select(_edge("apex", "x").alias("a"), _edge("apex", "y").alias("b"), _edge("x", "y").alias("c"))
+    for side in ("a", "b", "c"):
+        sides = spread_join(sides, numbers.select(F.col("edge").alias(side), F.col("number").alias(f"{side}_number")), side).drop(side)
+    links = sides.select(F.inline(F.array(*[
+        F.struct(F.col("a_number").alias("a"), F.col(f"{side}_number").alias("b")) for side in ("b", "c")])))
+    found = scratch.keep(connected_components(links, "a", "b"))
+    labels = spread_join(found, numbers.select(F.col("number").alias("component"), F.col("edge").alias("label")), "component")
+    return spread_join(labels, numbers.withColumnRenamed("number", "node"), "node").select("edge", "label")
 
 
 def communities_of(edges: DataFrame) -> DataFrame:
