@@ -1,8 +1,8 @@
 """k-truss and truss numbers from one list of triangles.
 
 The k-truss is the largest edge set in which every edge lies in at least k - 2 triangles of
-the set. For one k, edges with too few triangles are taken out and the others recounted until
-none is left to take.
+the set. For one k, edges with too few triangles are taken out until none is left to take. A round
+takes up only the triangles of the edges that leave, and subtracts them from the other edges' counts.
 
 For the truss numbers, every edge starts with its number of triangles as its level
 and repeatedly takes the largest h such that h of its triangles have two other edges of level h
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trigon.functions.joins import spread_join
 from trigon.operators.graph import simple_edges
-from trigon.operators.levels import settled_levels
+from trigon.operators.levels import FEW, groups_of, settled_levels
 from trigon.operators.triangles import triangles_of
 from trigon.session import Scratch
 
@@ -45,12 +45,17 @@ def k_truss(arcs: DataFrame, k: int = 4) -> DataFrame:
     scratch = Scratch(arcs.sparkSession, "truss")
     edges = scratch.keep(simple_edges(arcs))
     sides = scratch.keep(_sides(edges))
-    inside = scratch.keep(_support(sides))
-    while not inside.where(F.col("support") < k - 2).isEmpty():
-        left, rest = sides, inside.where(F.col("support") >= k - 2)
-        for side in _SIDES:
-            left = spread_join(left, rest.select(F.col("edge").alias(side)), side, "left_semi")
-        after = scratch.keep(_support(left))
+    inside = scratch.keep(_support(sides).withColumn("leaves", F.col("support") < k - 2))
+    while count := inside.where("leaves").count():
+        touched = sides if count > FEW else groups_of(inside.where("leaves").select(F.col("edge").alias("item")), sides, _SIDES)
+        for side in _SIDES:  # triangles that lost an edge earlier drop out here
+            touched = spread_join(touched, inside.select(F.col("edge").alias(side), F.col("leaves").alias(f"{side}_leaves")), side)
+        lost = touched.where(F.greatest(*[f"{side}_leaves" for side in _SIDES])).select(F.inline(F.array(*[
+            F.struct(F.col(side).alias("edge"), F.col(f"{side}_leaves").alias("gone")) for side in _SIDES]))).where(
+            "NOT gone").groupBy("edge").agg(F.count(F.lit(1)).alias("lost"))
+        support = F.col("support") - F.coalesce("lost", F.lit(0))
+        after = scratch.keep(inside.where("NOT leaves").join(lost, "edge", "left").select(
+            "edge", support.alias("support"), (support < k - 2).alias("leaves")))
         scratch.drop(inside)
         inside = after
     found = inside.select("edge.u", "edge.v", "support")
