@@ -24,6 +24,7 @@ from trigon.functions.joins import spread_join
 from trigon.operators.feed import friend_event_dedupe
 from trigon.operators.graph import simple_edges
 from trigon.operators.triangles import count_triangles
+from trigon.session import computed_once
 
 
 def changing_events(edges: DataFrame, valid: DataFrame) -> DataFrame:
@@ -60,9 +61,9 @@ def _covers(start: str, stop: str, key: str) -> F.Column:
 
 def event_triangle_changes(edges: DataFrame, valid: DataFrame) -> DataFrame:
     """``(key, event_time, created, destroyed)`` for every valid event (zeros when it
-    changes nothing)."""
-    ch = changing_events(edges, valid)
-    iv = presence_intervals(edges, ch)
+    changes nothing). The events and the intervals are written once, as they are read several times."""
+    ch = computed_once(changing_events(edges, valid), "changes")
+    iv = computed_once(presence_intervals(edges, ch), "intervals")
     both = iv.select("u", "v", "start", "stop").unionByName(
         iv.select(F.col("v").alias("u"), F.col("u").alias("v"), "start", "stop"))
     load = both.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
@@ -98,7 +99,7 @@ def triangles_closed_per_day(arcs: DataFrame, events: DataFrame) -> DataFrame:
     The per-day table has one row per calendar day, so the running total is a window over
     a table whose size is bounded by the feed's time span, not by the data.
     """
-    edges = simple_edges(arcs)
+    edges = computed_once(simple_edges(arcs), "snapshot")
     valid = friend_event_dedupe(events)
     per_event = event_triangle_changes(edges, valid)
     days = per_event.groupBy(utc_day("event_time").alias("day")).agg(
