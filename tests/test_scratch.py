@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from trigon import session
 from trigon.session import Scratch
 
 
@@ -23,3 +24,18 @@ def test_shuffles_behind_a_kept_table_are_removed(spark):
     assert not left
     assert table.agg(F.sum("count")).first()[0] == 1000
     scratch.close()
+
+
+def test_tables_are_written_in_small_tasks(spark, monkeypatch):
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(name) for name in names]
+    monkeypatch.setattr(session, "TASK_BYTES", 20_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    try:
+        scratch = Scratch(spark, "test")
+        table = scratch.keep(spark.range(40_000).groupBy("id").count())
+        assert len(table.inputFiles()) == 4  # one for each shuffle partition: none were put together
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    assert [spark.conf.get(name) for name in names] == before
+    scratch.close()

@@ -62,6 +62,6 @@ def bridge_friendships(arcs: DataFrame, seed: int | None = None) -> DataFrame:
         state = after
     sizes = tree.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     cut = tree.where("parent IS NOT NULL").join(state.where("label = 0").select("node", "below"), "node")
-    return spread_join(cut, sizes, "component").select(
+    return scratch.keep(spread_join(cut, sizes, "component").select(
         F.least("node", "parent").alias("u"), F.greatest("node", "parent").alias("v"),
-        F.least("below", F.col("size") - F.col("below")).alias("cut_off"))
+        F.least("below", F.col("size") - F.col("below")).alias("cut_off")))
