@@ -44,9 +44,10 @@ def connected_components(edges: DataFrame, a: str = "u", b: str = "v") -> DataFr
 
 def component_sizes(edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for every node of canonical edges ``(u, v)``."""
-    members = Scratch(edges.sparkSession, "component-sizes").keep(connected_components(edges))
+    scratch = Scratch(edges.sparkSession, "component-sizes")
+    members = scratch.keep(connected_components(edges))
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return spread_join(members, sizes, "component").select("node", "component", "size")
+    return scratch.keep(spread_join(members, sizes, "component").select("node", "component", "size"))
 
 
 def _state(links: DataFrame) -> tuple:
