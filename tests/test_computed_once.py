@@ -8,7 +8,7 @@ import itertools
 import pytest
 
 from conftest import arcs_df, simple
-from trigon.operators import communities, feed, members, replay, truss
+from trigon.operators import communities, copurchase, feed, members, replay, truss
 
 
 @pytest.mark.parametrize("name", ["delta", "active", "days"])
@@ -32,6 +32,13 @@ def test_the_input_is_read_before_triangles_are_counted(spark, tmp_path, name):
     assert not [file for file in found.inputFiles() if str(tmp_path) in file]
 
 
+def test_pairs_of_parts_are_written_once(spark, tmp_path):
+    spark.createDataFrame([(1, 5), (1, 6), (1, 6), (2, 6), (2, 5), (2, None), (3, 7)], "l_orderkey long, l_partkey long").write.parquet(f"{tmp_path}/lines")
+    arcs = copurchase.copurchase_arcs(spark.read.parquet(f"{tmp_path}/lines"))
+    assert sorted(map(tuple, arcs.collect())) == [(5, 6), (6, 5)]
+    assert not [file for file in arcs.inputFiles() if str(tmp_path) in file]
+
+
 def test_communities_are_sought_among_numbers(spark, monkeypatch):
     kinds, components = [], communities.connected_components
     monkeypatch.setattr(communities, "connected_components", lambda links, a, b: kinds.extend(links.dtypes) or components(links, a, b))
