@@ -48,3 +48,18 @@ def test_restarts_and_changes(spark, tmp_path):
     assert abs(plan.triangles - wanted) <= 0.1 * wanted
     again = sampled_triangles.run_sampled_triangles(spark, arcs, str(source), str(tmp_path / "state"), least=15)
     assert again == plan
+
+
+def test_the_log_is_read_once_however_often_the_sample_is_drawn(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(node):
+        rows.add(1)
+        return node
+
+    pairs = list(itertools.combinations(range(1, 25), 2))
+    log = log_of(spark, pairs).withColumn("u", counted.asNondeterministic()("u"))
+    plan = sampled_triangles.draw_sample(log, least=20, seed=3)[2]
+    assert plan.share > 20 / len(pairs)  # the first sample was too small
+    assert rows.value == len(pairs)

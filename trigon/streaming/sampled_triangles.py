@@ -86,6 +86,7 @@ def draw_sample(log: DataFrame, least: int, seed: int, plan: Plan | None = None)
     ``least`` pairs, or beyond that of a ``plan`` that was not good enough, and grows fourfold.
     """
     scratch = Scratch(log.sparkSession, "triangle-sample")
+    log = scratch.keep(log)  # every attempt reads it
     pairs = scratch.keep(log.select("u", "v").distinct())
     degrees = scratch.keep(degrees_of(pairs))
     count = pairs.count()
